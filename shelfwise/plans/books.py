@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import ranking, stats
+from shelfwise.operators import ranking, sketches, stats
 from shelfwise.plans.ingest import catalog_table, ratings_table
 
 
@@ -81,3 +81,18 @@ def run_rankings(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     cat = catalog_table(spark, data_dir)
     ranking.most_rated(cat, written).write.mode("overwrite").parquet(f"{out_dir}/most_rated_books")
     ranking.top_rated(cat, written).write.mode("overwrite").parquet(f"{out_dir}/top_rated_books")
+
+
+def approx_distinct_raters_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct readers per book with a fixed-size sketch per book."""
+    return sketches.approx_distinct_per_key(ratings_table(spark, data_dir), "item_id", "user_id", "est_users")
+
+
+def approx_heavy_hitter_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books holding at least one percent of all accepted ratings."""
+    return sketches.heavy_hitters(ratings_table(spark, data_dir), "item_id", 0.01)
+
+
+def approx_item_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median rating of every book with more than 100 ratings."""
+    return sketches.approx_median(ratings_table(spark, data_dir), "item_id", "rating", ranking.DEFAULT_MIN_COUNT)

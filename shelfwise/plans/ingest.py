@@ -1,17 +1,20 @@
 """Ingest jobs: landing tables in, typed tables, quarantines and reports out.
 
 Each function takes a session and the folder holding the landing tables
-(``<data_dir>/<table>.parquet``) and returns a lazy DataFrame. ``run_ingest``
-writes the ratings, catalog and examples tables with their quarantines in one
-pass per source.
+(``<data_dir>/<table>.parquet``). The landed lines are parsed and classified
+once and stored in the shared folder; the returned DataFrames read that
+store. ``run_ingest`` writes the ratings, catalog and examples tables with
+their quarantines.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.session import shared_dir
 from shelfwise.sources import audit, catalog, landing, ratings, sites
 
 
@@ -27,46 +30,74 @@ def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landing_table(spark, data_dir, landing.SITE_LINES)
 
 
+def classified_records(spark: SparkSession, classified: DataFrame, name: str) -> DataFrame:
+    """Write every classified record once to the shared folder and read it back.
+
+    Parsing is the costliest step of every job. Storing its result means the
+    parse runs once per record, later filters on ``reason`` or derived
+    columns become pushed-down parquet predicates instead of copies of the
+    parse, and downstream stages restart from stored data after a failure.
+    """
+    path = f"{shared_dir(spark)}/ingest-{uuid.uuid4().hex[:12]}/{name}"
+    classified.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def rating_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classified_records(spark, ratings.rating_records(rating_lines(spark, data_dir)), "ratings")
+
+
+def catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classified_records(spark, catalog.catalog_records(book_lines(spark, data_dir)), "catalog")
+
+
+def site_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classified_records(spark, sites.site_records(site_lines(spark, data_dir)), "sites")
+
+
 def ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted ratings, with ``landed_at`` of their record."""
-    return ratings.accepted_ratings(rating_lines(spark, data_dir))
+    accepted = rating_records(spark, data_dir).where(F.col("reason").isNull())
+    return accepted.select(*ratings.RATING_COLUMNS, "landed_at")
 
 
 def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted catalog records, with ``landed_at`` and the raw ``line``."""
-    return catalog.accepted_catalog(book_lines(spark, data_dir))
+    accepted = catalog_records(spark, data_dir).where(F.col("reason").isNull())
+    return accepted.select(*catalog.CATALOG_COLUMNS, "landed_at", "line")
 
 
 def examples_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sites.ingest_labeled(site_lines(spark, data_dir)).accepted
+    """Accepted labelled examples."""
+    return sites.split_outcomes(site_records(spark, data_dir)).accepted
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings with the derived integer book key, one row per accepted record."""
-    return ratings.ingest_ratings(rating_lines(spark, data_dir)).accepted
+    return ratings.split_outcomes(rating_records(spark, data_dir)).accepted
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating records that fail validation, with the first rule each breaks."""
-    return ratings.ingest_ratings(rating_lines(spark, data_dir)).rejected
+    return ratings.split_outcomes(rating_records(spark, data_dir)).rejected
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog records with book code, integer key and title."""
-    return catalog.ingest_catalog(book_lines(spark, data_dir)).accepted
+    return catalog.split_outcomes(catalog_records(spark, data_dir)).accepted
 
 
 def catalog_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.ingest_catalog(book_lines(spark, data_dir)).rejected
+    return catalog.split_outcomes(catalog_records(spark, data_dir)).rejected
 
 
 def ingest_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled examples: thirty attributes and a binary label per accepted site record."""
-    return sites.ingest_labeled(site_lines(spark, data_dir)).accepted
+    return sites.split_outcomes(site_records(spark, data_dir)).accepted
 
 
 def labeled_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sites.ingest_labeled(site_lines(spark, data_dir)).rejected
+    return sites.split_outcomes(site_records(spark, data_dir)).rejected
 
 
 def catalog_title_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,29 +128,18 @@ def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_outcomes(classified: DataFrame, split, out_dir: str, accepted_name: str, rejected_name: str) -> None:
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outcome = split(kept)
-        outcome.accepted.write.mode("overwrite").parquet(f"{out_dir}/{accepted_name}")
-        outcome.rejected.write.mode("overwrite").parquet(f"{out_dir}/{rejected_name}")
-    finally:
-        kept.unpersist()
+    outcome = split(classified)
+    outcome.accepted.write.mode("overwrite").parquet(f"{out_dir}/{accepted_name}")
+    outcome.rejected.write.mode("overwrite").parquet(f"{out_dir}/{rejected_name}")
 
 
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write ratings, catalog and examples tables and their quarantines under ``out_dir``.
 
-    Each source is parsed once: the classified records are persisted, then
-    split into the accepted table and the quarantine.
+    Each source is parsed once into the stored classified records, which are
+    then split into the accepted table and the quarantine.
     """
-    _write_outcomes(ratings.rating_records(rating_lines(spark, data_dir)), ratings.split_outcomes,
-                    out_dir, "ratings", "rating_rejects")
-    _write_outcomes(catalog.catalog_records(book_lines(spark, data_dir)), catalog.split_outcomes,
-                    out_dir, "catalog", "catalog_rejects")
-    _write_outcomes(sites.site_records(site_lines(spark, data_dir)), sites.split_outcomes,
-                    out_dir, "examples", "example_rejects")
+    _write_outcomes(rating_records(spark, data_dir), ratings.split_outcomes, out_dir, "ratings", "rating_rejects")
+    _write_outcomes(catalog_records(spark, data_dir), catalog.split_outcomes, out_dir, "catalog", "catalog_rejects")
+    _write_outcomes(site_records(spark, data_dir), sites.split_outcomes, out_dir, "examples", "example_rejects")
     landed_file_audit(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/landed_file_audit")
-
-
-def accepted_only(df: DataFrame) -> DataFrame:
-    return df.where(F.col("reason").isNull())

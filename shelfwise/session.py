@@ -27,18 +27,21 @@ def build_session(master: str | None = None, app_name: str = "shelfwise", conf:
     return builder.getOrCreate()
 
 
+SHARED_SUBDIR = "_shelfwise_shared"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, saved models and intermediate tables.
 
     It is the session's checkpoint directory (``spark.checkpoint.dir`` or the
-    one set with ``setCheckpointDir``), which every executor can reach.
+    one set with ``setCheckpointDir``), which every executor can reach. When
+    the session names none, a folder under the SQL warehouse directory (the
+    session's configured table storage) becomes the checkpoint directory.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call setCheckpointDir) to a "
-            "location every executor can reach."
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/{SHARED_SUBDIR}")
+        found = sc.getCheckpointDir()
     return found.rstrip("/")

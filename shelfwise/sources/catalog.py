@@ -59,12 +59,6 @@ def ingest_catalog(lines: DataFrame) -> Ingested:
     return split_outcomes(catalog_records(lines))
 
 
-def accepted_catalog(lines: DataFrame) -> DataFrame:
-    """Accepted catalog records with the landing time of their record kept."""
-    classified = catalog_records(lines)
-    return classified.where(F.col("reason").isNull()).select(*CATALOG_COLUMNS, "landed_at", "line")
-
-
 def catalog_title_cuts(accepted: DataFrame) -> DataFrame:
     """Accepted records whose title a quote-blind ';' split would cut differently.
 

@@ -40,32 +40,34 @@ def classify_rating_records(records: DataFrame) -> DataFrame:
     """Parse records and attach ``reason`` (null when the record is accepted).
 
     Input columns: the landing schema. Output adds ``user_id``, ``isbn``,
-    ``item_id``, ``rating`` (null unless accepted) and ``reason``.
+    ``item_id``, ``rating`` (null unless accepted) and ``reason``. Fields are
+    cleaned in one projection and checked in the next, so each cleaned field
+    is computed once per row.
     """
     fields = F.split(F.col("line"), ";", -1)
-    user_txt = clean_field(F.get(fields, 0), '"')
-    isbn = clean_field(F.get(fields, 1), "\"'")
-    rating_txt = clean_field(F.get(fields, 2), '",')
-    user_int = F.when(is_integer_text(user_txt), user_txt.try_cast("int"))
-    rating_long = F.when(is_integer_text(rating_txt), rating_txt.try_cast("bigint"))
+    cleaned = records.select(
+        "line_id", "file_name", "line_no", "landed_at", "line",
+        F.size(fields).alias("n_fields"),
+        clean_field(F.get(fields, 0), '"').alias("user_txt"),
+        clean_field(F.get(fields, 1), "\"'").alias("isbn"),
+        clean_field(F.get(fields, 2), '",').alias("rating_txt"),
+    )
+    typed = cleaned.select(
+        "*",
+        F.when(is_integer_text(F.col("user_txt")), F.col("user_txt").try_cast("int")).alias("user_id"),
+        F.when(is_integer_text(F.col("rating_txt")), F.col("rating_txt").try_cast("bigint")).alias("rating_long"),
+    )
     reason = (
-        F.when(F.size(fields) < 3, "too_few_fields")
-        .when(user_int.isNull(), "bad_user")
-        .when(isbn == "", "empty_isbn")
-        .when(~F.coalesce(rating_long.between(MIN_RATING, MAX_RATING), F.lit(False)), "bad_rating")
+        F.when(F.col("n_fields") < 3, "too_few_fields")
+        .when(F.col("user_id").isNull(), "bad_user")
+        .when(F.col("isbn") == "", "empty_isbn")
+        .when(~F.coalesce(F.col("rating_long").between(MIN_RATING, MAX_RATING), F.lit(False)), "bad_rating")
     )
-    parsed = records.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "landed_at",
-        "line",
-        user_int.alias("user_id"),
-        isbn.alias("isbn"),
-        rating_long.cast("int").alias("rating"),
+    return typed.select(
+        "line_id", "file_name", "line_no", "landed_at", "line", "user_id", "isbn",
+        F.col("rating_long").cast("int").alias("rating"),
         reason.alias("reason"),
-    )
-    return parsed.withColumn("item_id", F.when(F.col("reason").isNull(), isbn_key(F.col("isbn"))))
+    ).withColumn("item_id", F.when(F.col("reason").isNull(), isbn_key(F.col("isbn"))))
 
 
 def rating_records(lines: DataFrame) -> DataFrame:
@@ -84,12 +86,6 @@ def ingest_ratings(lines: DataFrame) -> Ingested:
     return split_outcomes(rating_records(lines))
 
 
-def accepted_ratings(lines: DataFrame) -> DataFrame:
-    """Accepted ratings with the landing time of their record kept."""
-    classified = rating_records(lines)
-    return classified.where(F.col("reason").isNull()).select(*RATING_COLUMNS, "landed_at")
-
-
 # DuckDB statement of the same job, for tests.
 INGEST_RATINGS_SQL = with_ctes(RATING_RECORDS) + (
     "SELECT line_id, file_name, line_no, user_id, isbn, item_id, rating FROM ratings"
