@@ -14,7 +14,7 @@ unique within a landing, so this keeps exactly one row per record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,3 +74,37 @@ def nominal_day(file_name: Column) -> Column:
     """The ``yyyy-mm-dd`` date written in a file name, as a DATE (null if absent)."""
     text = F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})", 1)
     return F.when(text != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Land delimited text files as landing-schema rows, one per physical line.
+
+    ``file_name`` is the file's base name and ``landed_at`` its modification
+    time. Line numbers are computed without gathering a file into one task:
+    each input split is read by one task in file order, so a line's number is
+    the count of lines in earlier splits of the same file plus its position
+    within its split. Only one row per split is aggregated and windowed.
+    """
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("pos"),
+    )
+    blocks = raw.groupBy("file_path", "block_start").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
+    )
+    # One row per input split: the window spans a file's splits only.
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "file_path", "block_start", "first_pos", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+    )
+    return raw.join(offsets, ["file_path", "block_start"]).select(
+        F.col("pos").alias("line_id"),
+        "file_name",
+        (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
+        "landed_at",
+        "line",
+    )

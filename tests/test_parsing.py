@@ -153,3 +153,26 @@ def test_relanded_file_counts_once(spark):
 def test_nominal_day(spark, name, expected):
     row = spark.createDataFrame([(name,)], "f string").select(landing.nominal_day(F.col("f"))).first()
     assert row[0] == expected
+
+
+def test_read_text_files_numbers_lines_across_splits(spark, scratch_dir):
+    # Invented rating files written as plain text, read back in tiny splits.
+    import os
+
+    files = {
+        "ratings_2026-02-01_0.csv": ['"reader";"isbn";"score"'] + [f'"{i}";"000{i % 7}";"{i % 11}"' for i in range(300)],
+        "ratings_2026-02-02_1.csv": ['"reader";"isbn";"score"', "", '"5";"0005";"5"'],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(scratch_dir, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        rows = landing.read_text_files(spark, scratch_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = {(r.file_name, r.line_no): r.line for r in rows}
+    expected = {(name, i + 1): line for name, lines in files.items() for i, line in enumerate(lines)}
+    assert got == expected
+    assert len({r.line_id for r in rows}) == len(rows)
