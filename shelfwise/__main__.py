@@ -36,7 +36,6 @@ def main(argv: list[str] | None = None) -> None:
         module_name, func_name = args.job.split(":")
         job = getattr(importlib.import_module(f"shelfwise.{module_name}"), func_name)
         job(spark, args.data).write.mode("overwrite").parquet(args.out)
-    spark.stop()
 
 
 if __name__ == "__main__":

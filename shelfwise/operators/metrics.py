@@ -34,6 +34,15 @@ def observed_classes(counts: DataFrame) -> list[float]:
     return found
 
 
+def class_labels(counts: DataFrame) -> DataFrame:
+    """Distinct classes seen as a label or a prediction, one row each, ascending."""
+    return (
+        counts.select(F.explode(F.array("label", "prediction")).alias("class"))
+        .distinct()
+        .orderBy("class")
+    )
+
+
 def _classes_frame(counts: DataFrame, classes: Sequence[float]) -> DataFrame:
     literal = F.array(*[F.lit(float(c)) for c in classes]) if classes else F.array().cast("array<double>")
     return counts.sparkSession.range(1).select(F.explode(literal).alias("class"))
