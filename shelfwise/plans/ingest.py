@@ -30,14 +30,20 @@ def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landing_table(spark, data_dir, landing.SITE_LINES)
 
 
-def classified_records(spark: SparkSession, classified: DataFrame, name: str) -> DataFrame:
+def classified_records(
+    spark: SparkSession, classified: DataFrame, name: str, keep_accepted_lines: bool = False
+) -> DataFrame:
     """Write every classified record once to the shared folder and read it back.
 
     Parsing is the costliest step of every job. Storing its result means the
     parse runs once per record, later filters on ``reason`` or derived
     columns become pushed-down parquet predicates instead of copies of the
     parse, and downstream stages restart from stored data after a failure.
+    The raw line is kept for rejected records (the quarantine shows it) and,
+    when asked, for accepted ones.
     """
+    if not keep_accepted_lines:
+        classified = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     path = f"{shared_dir(spark)}/ingest-{uuid.uuid4().hex[:12]}/{name}"
     classified.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -48,7 +54,10 @@ def rating_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classified_records(spark, catalog.catalog_records(book_lines(spark, data_dir)), "catalog")
+    # Accepted catalog lines stay: the title-cut check re-splits them.
+    return classified_records(
+        spark, catalog.catalog_records(book_lines(spark, data_dir)), "catalog", keep_accepted_lines=True
+    )
 
 
 def site_records(spark: SparkSession, data_dir: str) -> DataFrame:
