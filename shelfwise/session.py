@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Input splits of 256 MB keep tasks short on multi-terabyte landing
+    # tables; shuffle partitions are coalesced at run time towards 128 MB.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 
