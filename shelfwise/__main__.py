@@ -4,11 +4,13 @@ Usage::
 
     python -m shelfwise plans.books:top_rated_books --data /path/to/landing --out /path/to/result
     python -m shelfwise ingest --data /path/to/landing --out /path/to/tables
+    python -m shelfwise land --data '/path/to/text/ratings_*.csv' --out /path/to/landing/rating_lines.parquet
 
 ``--data`` is the folder holding ``rating_lines.parquet``, ``book_lines.parquet``
 and ``site_lines.parquet``. A job is ``<module>:<function>`` under the
 ``shelfwise`` package, taking ``(spark, data_dir)``; ``ingest`` and
-``rankings`` write the full set of ingest or ranking tables.
+``rankings`` write the full set of ingest or ranking tables; ``land`` turns
+raw delimited text files into a landing table.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import importlib
 
 from shelfwise.plans import books, ingest
 from shelfwise.session import build_session
+from shelfwise.sources import landing
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,7 +31,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master; the session default when omitted")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    if args.job == "ingest":
+    if args.job == "land":
+        landing.read_text_files(spark, args.data).write.mode("overwrite").parquet(args.out)
+    elif args.job == "ingest":
         ingest.run_ingest(spark, args.data, args.out)
     elif args.job == "rankings":
         books.run_rankings(spark, args.data, args.out)

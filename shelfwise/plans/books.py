@@ -33,6 +33,11 @@ def repeated_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.repeated_rating_pairs(ratings_table(spark, data_dir))
 
 
+def catalog_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title each book code has carried across landings."""
+    return stats.title_history(catalog_table(spark, data_dir))
+
+
 def isbn_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct cleaned book code in ratings or catalog with its integer key."""
     return stats.isbn_keys(ratings_table(spark, data_dir), catalog_table(spark, data_dir))

@@ -127,6 +127,11 @@ def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.landed_file_audit(_audits(spark, data_dir))
 
 
+def late_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and nominal week: how many files, and how many of their records, landed a day or more late."""
+    return audit.late_landings(landed_file_audit(spark, data_dir))
+
+
 def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, records, headers, accepted and rejected records per landing table."""
     parts = [audit.row_counts(a) for a in _audits(spark, data_dir)]

@@ -72,6 +72,23 @@ def landed_file_audit(audits: list[DataFrame]) -> DataFrame:
     return out
 
 
+def late_landings(audit: DataFrame, min_lag_days: int = 1) -> DataFrame:
+    """Per source and nominal week: first landings at least ``min_lag_days`` late and their records.
+
+    Re-landings are left out: lateness is judged on the landing that counts.
+    ``week`` is the Monday of the nominal day's ISO week.
+    """
+    firsts = audit.where(~F.col("relanded") & F.col("nominal_day").isNotNull())
+    late = F.col("lag_days") >= min_lag_days
+    return firsts.groupBy("source", F.date_trunc("week", F.col("nominal_day")).cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum(late.cast("long")).alias("n_late_files"),
+        F.sum(F.when(late, F.col("n_accepted") + F.col("n_rejected")).otherwise(0)).cast("long").alias(
+            "n_late_records"),
+        F.max("lag_days").alias("max_lag_days"),
+    )
+
+
 def row_counts(audit: DataFrame) -> DataFrame:
     """Reconcile one landing table: lines, records, headers, accepted and rejected."""
     return audit.groupBy("source").agg(
@@ -128,3 +145,14 @@ INGEST_ROW_COUNTS_SQL = with_ctes(RATING_RECORDS, CATALOG_RECORDS, LABELED_RECOR
     + " UNION ALL "
     + _counts_sql("site_lines", "sites", "labeled_records")
 )
+
+LATE_LANDING_REPORT_SQL = with_ctes(RATING_RECORDS, CATALOG_RECORDS, LABELED_RECORDS) + """,
+audit AS (""" + _audit_sql("rating_lines", "ratings", "rating_records") + " UNION ALL " + _audit_sql(
+    "book_lines", "books", "catalog_records") + " UNION ALL " + _audit_sql("site_lines", "sites", "labeled_records") + """)
+SELECT source, CAST(date_trunc('week', nominal_day) AS DATE) AS week, count(*) AS n_files,
+       CAST(count(*) FILTER (WHERE lag_days >= 1) AS BIGINT) AS n_late_files,
+       CAST(coalesce(sum(n_accepted + n_rejected) FILTER (WHERE lag_days >= 1), 0) AS BIGINT) AS n_late_records,
+       max(lag_days) AS max_lag_days
+FROM audit WHERE NOT relanded AND nominal_day IS NOT NULL
+GROUP BY ALL
+"""

@@ -24,3 +24,15 @@ def test_first_rows_and_class_labels(spark):
     assert [r.v for r in ranking.first_rows(df, 2, "k").collect()] == ["a", "b"]
     counts = metrics.confusion_counts(spark.createDataFrame([(1.0, 0.0), (1.0, 2.0)], "label double, prediction double"))
     assert [r["class"] for r in metrics.class_labels(counts).collect()] == [0.0, 1.0, 2.0]
+
+
+def test_cli_lands_text_files(spark, scratch_dir):
+    # Invented rating file, written as plain text and landed as a table.
+    src = os.path.join(scratch_dir, "text")
+    os.makedirs(src)
+    with open(os.path.join(src, "ratings_2026-03-01_0.csv"), "w") as fh:
+        fh.write('"reader";"isbn";"score"\n"1";"0001";"5"\n"2";"0002";"x"\n')
+    out = os.path.join(scratch_dir, "landing", "rating_lines.parquet")
+    main(["land", "--data", src, "--out", out])
+    rows = sorted((r.line_no, r.line) for r in spark.read.parquet(out).collect())
+    assert rows == [(1, '"reader";"isbn";"score"'), (2, '"1";"0001";"5"'), (3, '"2";"0002";"x"')]
