@@ -9,7 +9,6 @@ the 31st are ignored. ``row_id`` is the record's ``line_id``.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,11 +67,6 @@ def ingest_labeled(lines: DataFrame) -> Ingested:
     return split_outcomes(site_records(lines))
 
 
-def with_feature_vector(examples: DataFrame, array_col: str = "features", out: str = "vec") -> DataFrame:
-    """Add the attribute array as a dense ML vector for the ``pyspark.ml`` stages."""
-    return examples.withColumn(out, array_to_vector(F.col(array_col)))
-
-
 INGEST_LABELED_SQL = with_ctes(LABELED_RECORDS) + "SELECT row_id, file_name, line_no, features, label FROM labeled"
 
 LABELED_LINE_REJECTS_SQL = with_ctes(LABELED_RECORDS) + (
