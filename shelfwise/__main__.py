@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder with the landing tables")
     parser.add_argument("--out", required=True, help="where to write the result")
     parser.add_argument("--master", default=None, help="Spark master; the session default when omitted")
+    parser.add_argument("--tables", default=None, help="for 'rankings': tables written by 'ingest', used instead of --data")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.job == "land":
@@ -36,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "ingest":
         ingest.run_ingest(spark, args.data, args.out)
     elif args.job == "rankings":
-        books.run_rankings(spark, args.data, args.out)
+        books.run_rankings(spark, args.data, args.out, args.tables)
     else:
         module_name, func_name = args.job.split(":")
         job = getattr(importlib.import_module(f"shelfwise.{module_name}"), func_name)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import ranking, sketches, stats
-from shelfwise.plans.ingest import catalog_table, ratings_table
+from shelfwise.plans.ingest import catalog_table, ratings_table, stored_catalog, stored_ratings
 
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +75,20 @@ def top_rated_books_lexical(
     return ranking.top_rated_lexical(catalog_table(spark, data_dir), stats.item_rating_stats(r), k, min_count)
 
 
-def run_rankings(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def run_rankings(spark: SparkSession, data_dir: str, out_dir: str, tables_dir: str | None = None) -> None:
     """Write per-book statistics and the two rankings under ``out_dir``.
 
-    The statistics are written first and the rankings read them back, so the
-    ratings are aggregated once.
+    With ``tables_dir`` (the output of ``run_ingest``) the stored ratings and
+    catalog are used and nothing is parsed again; otherwise the landing
+    tables under ``data_dir`` are ingested. The statistics are written first
+    and the rankings read them back, so the ratings are aggregated once.
     """
-    item_rating_stats(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/item_rating_stats")
+    if tables_dir:
+        ratings, cat = stored_ratings(spark, tables_dir), stored_catalog(spark, tables_dir)
+    else:
+        ratings, cat = ratings_table(spark, data_dir), catalog_table(spark, data_dir)
+    stats.item_rating_stats(ratings).write.mode("overwrite").parquet(f"{out_dir}/item_rating_stats")
     written = spark.read.parquet(f"{out_dir}/item_rating_stats")
-    cat = catalog_table(spark, data_dir)
     ranking.most_rated(cat, written).write.mode("overwrite").parquet(f"{out_dir}/most_rated_books")
     ranking.top_rated(cat, written).write.mode("overwrite").parquet(f"{out_dir}/top_rated_books")
 

@@ -141,6 +141,16 @@ def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def stored_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted ratings written by ``run_ingest``."""
+    return spark.read.parquet(f"{tables_dir}/ratings")
+
+
+def stored_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted catalog records written by ``run_ingest``."""
+    return spark.read.parquet(f"{tables_dir}/catalog")
+
+
 def _write_outcomes(classified: DataFrame, split, out_dir: str, accepted_name: str, rejected_name: str) -> None:
     outcome = split(classified)
     outcome.accepted.write.mode("overwrite").parquet(f"{out_dir}/{accepted_name}")

@@ -17,6 +17,10 @@ def test_cli_writes_job_and_ingest(spark, sf_small, scratch_dir):
     for name in ("ratings", "rating_rejects", "catalog", "catalog_rejects", "examples", "example_rejects",
                  "landed_file_audit"):
         assert os.path.isdir(os.path.join(tables, name))
+    ranked = os.path.join(scratch_dir, "ranked")
+    main(["rankings", "--data", sf_small, "--out", ranked, "--tables", tables])
+    from_tables = sorted(tuple(r) for r in spark.read.parquet(os.path.join(ranked, "most_rated_books")).collect())
+    assert from_tables == sorted(tuple(r) for r in spark.read.parquet(out).collect())
 
 
 def test_first_rows_and_class_labels(spark):
