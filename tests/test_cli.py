@@ -40,3 +40,21 @@ def test_cli_lands_text_files(spark, scratch_dir):
     main(["land", "--data", src, "--out", out])
     rows = sorted((r.line_no, r.line) for r in spark.read.parquet(out).collect())
     assert rows == [(1, '"reader";"isbn";"score"'), (2, '"1";"0001";"5"'), (3, '"2";"0002";"x"')]
+
+
+def test_cli_stream_runs_and_resumes(spark, scratch_dir):
+    # Invented landing rows written as a landing folder, streamed twice.
+    import datetime as dt
+
+    from shelfwise.sources import landing
+    from shelfwise.streaming import jobs
+
+    rows = [(0, "ratings_2026-01-01_0.csv", 1, dt.datetime(2026, 1, 1), '"reader";"isbn";"score"'),
+            (1, "ratings_2026-01-01_0.csv", 2, dt.datetime(2026, 1, 1), '"1";"0001";"5"')]
+    src = os.path.join(scratch_dir, "incoming")
+    spark.createDataFrame(rows, landing.LANDING_SCHEMA).coalesce(1).write.parquet(src)
+    out, ckpt = os.path.join(scratch_dir, "stream"), os.path.join(scratch_dir, "ckpt")
+    args = ["stream", "--kind", "ratings", "--data", src, "--out", out, "--checkpoint", ckpt]
+    main(args)
+    main(args)
+    assert jobs.ratings_result(spark, out).count() == 1
