@@ -101,6 +101,8 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     offsets = blocks.select(
         "file_path", "block_start", "first_pos", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
+    # One row per split (about 400k for 100 TB at 256 MB splits): measured, then broadcast.
+    offsets = broadcast_if_small(offsets)
     return raw.join(offsets, ["file_path", "block_start"]).select(
         F.col("pos").alias("line_id"),
         "file_name",
