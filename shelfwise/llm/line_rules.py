@@ -105,17 +105,18 @@ class LineField:
     moves: np.ndarray
 
     def decode(self, features: np.ndarray) -> np.ndarray:
-        """The most probable labelling of a text's lines (Viterbi): True for content."""
+        """The most probable labelling of one or more lines (Viterbi): True for content."""
         (stay_0, to_1), (to_0, stay_1) = self.moves.tolist()
-        bad, good, back = 0.0, 0.0, []
-        for z in (features @ self.weights).tolist():
+        first, *rest = (features @ self.weights).tolist()
+        bad, good, back = 0.0, first, []
+        for z in rest:
             back.append((to_0 + good > stay_0 + bad, stay_1 + good >= to_1 + bad))
             bad, good = max(stay_0 + bad, to_0 + good), max(to_1 + bad, stay_1 + good) + z
         label, labels = good >= bad, []
         for choice in reversed(back):
             labels.append(label)
             label = choice[label]
-        return np.asarray(labels[::-1], dtype=bool)
+        return np.asarray([label, *reversed(labels)], dtype=bool)
 
 
 def fit(texts: list[str], labels: list[int], steps: int = 150, rate: float = 0.1) -> LineField:
