@@ -32,8 +32,10 @@ PACKED_SHARE = 0.95
 #: A row of the token table is closed once it holds this many ids.
 ROW_IDS = 1 << 18
 END_ID = 0
-#: Word pieces remembered per worker; the memory is emptied when full and filled anew.
-PIECE_MEMORY = 500_000
+#: Word pieces remembered per worker. The first ones seen stay, as frequent words are among them; later ones are encoded again.
+PIECE_MEMORY = 900_000
+#: Texts encoded together.
+TEXTS_AT_ONCE = 256
 HEADER = struct.Struct("<IHBxH")  # minimum, values, width, exceptions
 TABLE = "part int, row int, start long, n_ids long, doc_ids array<bigint>, lengths array<bigint>, blocks array<int>, data binary"
 
@@ -112,13 +114,16 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [self._cut(t) for t in texts]
         firsts = self.tokenizer.encode_batch_fast([c[0] for c in cut], add_special_tokens=False)
-        if len(self.known) > PIECE_MEMORY:
-            self.known.clear()
-        self._learn(list(set().union(*(c[1:] for c in cut)).difference(self.known)))
-        return [
+        new = list(set().union(*(c[1:] for c in cut)).difference(self.known))
+        self._learn(new)
+        found = [
             np.asarray(f.ids, dtype="<u4").tobytes() + b"".join(map(self.known.__getitem__, c[1:]))
             for f, c in zip(firsts, cut, strict=True)
         ]
+        if len(self.known) > PIECE_MEMORY:
+            for piece in new:
+                del self.known[piece]
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -158,8 +163,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
         row, start, size, doc_ids, texts = 0, 0, 0, [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                ids, raw = (batch.column(c).slice(at, 64).to_pylist() for c in (0, 1))
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                ids, raw = (batch.column(c).slice(at, TEXTS_AT_ONCE).to_pylist() for c in (0, 1))
                 for doc_id, text in zip(ids, encoder.encode([t or "" for t in raw]), strict=True):
                     doc_ids.append(doc_id)
                     texts.append(text + end)
