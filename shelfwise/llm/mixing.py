@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import count_words, read_table, spaced_words, stored
+from shelfwise.llm.common import read_table, spaced_words, stored
 from shelfwise.operators.broadcast import broadcast_if_small
 
 #: Target token shares by language; those of other domains stay as they are.
@@ -21,7 +21,7 @@ TARGETS = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
 
 
 def word_posteriors(spark: SparkSession, labelled: DataFrame, domains: list[str], max_documents: int = 4000, min_documents: int = 3) -> DataFrame:
-    """``word`` and ``shares``: the probability of each domain given the word.
+    """``word`` and the probability of each domain given the word (``p0``, ``p1``, ...).
 
     Counted over at most ``max_documents`` of ``labelled`` (``doc_id``, ``text``,
     ``domain``), those with the smallest hashed ids. Each document counts a word
@@ -34,14 +34,23 @@ def word_posteriors(spark: SparkSession, labelled: DataFrame, domains: list[str]
     sizes = sample.groupBy("domain").count().collect()
     size = {r["domain"]: r["count"] for r in sizes}
     rates = [(F.col(f"n{i}") + 0.1) / (size.get(d, 0) + 1.0) for i, d in enumerate(domains)]
-    return stored(spark, counts.select("word", F.array(*[r / sum(rates) for r in rates]).alias("shares")), "words")
+    return stored(spark, counts.select("word", *[(r / sum(rates)).alias(f"p{i}") for i, r in enumerate(rates)]), "words")
 
 
-def domain_shares(docs: DataFrame, words: DataFrame, n_domains: int) -> DataFrame:
-    """``row_key``, ``n_words`` and the mean word posterior (``s0``, ``s1``, ...) of every document with a known word."""
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.split(spaced_words(F.col("text")), " ").alias("words"))
-    known = texts.select("row_key", F.explode_outer("words").alias("word")).join(broadcast_if_small(words), "word")
-    return known.groupBy("row_key").agg(*[F.avg(F.get("shares", F.lit(i))).alias(f"s{i}") for i in range(n_domains)])
+def domain_shares(docs: DataFrame, words: DataFrame, unknown: list[float]) -> DataFrame:
+    """Mean word posterior (``s0``, ``s1``, ...) of every distinct row of ``docs``, or ``unknown`` without a known word.
+
+    Also ``row_key``, ``doc_id``, ``n_words`` and ``n_rows``, the number of equal rows.
+    """
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.split(spaced_words(F.col("text")), " ").alias("words"))
+    each = texts.select("doc_id", "row_key", F.posexplode_outer("words").alias("at", "word"))
+    rows, found = F.count_if(F.col("at") == 0), F.count("p0")
+    shares = [F.coalesce(F.sum(f"p{i}") / found, F.lit(u)).alias(f"s{i}") for i, u in enumerate(unknown)]
+    return (
+        each.join(broadcast_if_small(words), "word", "left")
+        .groupBy("row_key", "doc_id")
+        .agg(rows.alias("n_rows"), (F.count_if(F.col("word") != "") / rows).cast("long").alias("n_words"), *shares)
+    )
 
 
 def _rate(steps: list[list[float]], shares: list[Column], least: float) -> Column:
@@ -72,16 +81,13 @@ def document_rates(
     targets = targets or TARGETS
     domains = sorted(targets)
     goal = [targets[d] / sum(targets.values()) for d in domains]
-    names = [f"s{i}" for i in range(len(domains))]
-    known = domain_shares(docs, word_posteriors(spark, labelled, domains), len(domains))
-    sizes = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), count_words(spaced_words(F.col("text"))).alias("n_words"))
-    shares = {s: F.coalesce(F.col(s), F.lit(g)) for s, g in zip(names, goal, strict=True)}
-    table = stored(spark, sizes.dropDuplicates(["row_key"]).join(known, "row_key", "left").withColumns(shares), "shares")
-    columns = [F.col(s) for s in names]
+    words = word_posteriors(spark, labelled, domains)
+    table = stored(spark, domain_shares(docs, words, goal), "shares")
+    columns = [F.col(f"s{i}") for i in range(len(domains))]
     steps: list[list[float]] = []
     have = wanted = None
     while len(steps) < max_steps:
-        rated = F.col("n_words") * _rate(steps, columns, least_rate)
+        rated = F.col("n_rows") * F.col("n_words") * _rate(steps, columns, least_rate)
         totals = table.agg(*[F.coalesce(F.sum(rated * c), F.lit(0.0)) for c in columns]).first()
         if have is None:
             have = [max(t, 1e-9) for t in totals]
