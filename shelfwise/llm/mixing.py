@@ -20,14 +20,13 @@ from shelfwise.operators.broadcast import broadcast_if_small
 TARGETS = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
 
 
-def word_posteriors(spark: SparkSession, labelled: DataFrame, domains: list[str], max_documents: int = 4000, min_documents: int = 3) -> DataFrame:
+def word_posteriors(spark: SparkSession, labelled: DataFrame, domains: list[str], min_documents: int = 3) -> DataFrame:
     """``word`` and the probability of each domain given the word (``p0``, ``p1``, ...).
 
-    Counted over at most ``max_documents`` of ``labelled`` (``doc_id``, ``text``,
-    ``domain``), those with the smallest hashed ids. Each document counts a word
+    Counted over ``labelled`` (``text``, ``domain``). Each document counts a word
     once; words of fewer than ``min_documents`` documents say too little.
     """
-    sample = labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    sample = labelled.where(F.col("domain").isin(domains))
     words = sample.select("domain", F.explode(F.array_distinct(F.split(spaced_words(F.col("text")), " "))).alias("word"))
     held = [F.sum((F.col("domain") == d).cast("double")).alias(f"n{i}") for i, d in enumerate(domains)]
     counts = words.where("word <> ''").groupBy("word").agg(F.count("*").alias("n"), *held).where(F.col("n") >= min_documents)
@@ -107,10 +106,15 @@ def copies(rate: Column, row_key: Column) -> Column:
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("int")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The reviewed documents, those in ``labels``, with their language as ``domain``."""
-    reviewed = labels.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-    return docs.join(reviewed, "doc_id", "left_semi").select("doc_id", "text", F.col("lang").alias("domain"))
+def labelled_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> DataFrame:
+    """Reviewed documents, those in ``labels``, with their language as ``domain``.
+
+    At most ``max_documents``, those with the smallest hashed ids. The ids are
+    chosen before any text is read, so only the chosen texts move.
+    """
+    ids = labels.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
+    chosen = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+    return docs.join(chosen, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
