@@ -15,12 +15,12 @@ ASCII_WHITESPACE = " \t\n\r\x0b\x0c"
 # Java-regex character class for the same set.
 _WS_CLASS = "[ \\t\\n\\r\\x0B\\f]"
 
-# An optional sign followed by ASCII digits only.
-INTEGER_TEXT = "^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits only. (\z is the very end; $ would allow a final line separator.)
+INTEGER_TEXT = "^[+-]?[0-9]+\\z"
 
 # A plain decimal number with optional surrounding ASCII whitespace:
 # '1', ' -1', '1.0', '.5', '2.' are numbers; '?', '', '1e3' and '1,0' are not.
-DECIMAL_TEXT = f"^{_WS_CLASS}*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+){_WS_CLASS}*$"
+DECIMAL_TEXT = f"^{_WS_CLASS}*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+){_WS_CLASS}*\\z"
 
 
 def ascii_trim(col: Column) -> Column:

@@ -2,8 +2,8 @@
 
 The scored rows are reduced to one row per (label, prediction) pair with a
 partial aggregate; every metric is then computed from that table of at most
-classes^2 rows. The class list itself is small and bounded (a classifier's
-label set), so it is collected and checked against ``MAX_CLASSES``.
+classes^2 rows. The class list comes from the same table, so any number of
+classes is handled.
 """
 
 from __future__ import annotations
@@ -13,10 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on distinct classes handled by the zero-filled reports; the
-# matrix has MAX_CLASSES^2 cells at most.
-MAX_CLASSES = 1_000
-
 
 def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Rows per observed (label, prediction) pair, as doubles, with count ``n``."""
@@ -25,15 +21,6 @@ def confusion_counts(scored: DataFrame, label: str = "label", prediction: str =
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def observed_classes(counts: DataFrame) -> list[float]:
-    """Sorted distinct classes seen as a label or a prediction."""
-    values = counts.select(F.explode(F.array("label", "prediction")).alias("c")).distinct().limit(MAX_CLASSES + 1)
-    found = sorted(r["c"] for r in values.collect())
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return found
-
-
 def class_labels(counts: DataFrame) -> DataFrame:
     """Distinct classes seen as a label or a prediction, one row each, ascending."""
     return (
@@ -43,26 +30,24 @@ def class_labels(counts: DataFrame) -> DataFrame:
     )
 
 
-def _classes_frame(counts: DataFrame, classes: Sequence[float]) -> DataFrame:
-    literal = F.array(*[F.lit(float(c)) for c in classes]) if classes else F.array().cast("array<double>")
-    return counts.sparkSession.range(1).select(F.explode(literal).alias("class"))
+def _classes_frame(counts: DataFrame, classes: Sequence[float] | None) -> DataFrame:
+    """The given classes, or those seen in ``counts``, one row each."""
+    if classes is None:
+        return counts.select(F.explode(F.array("label", "prediction")).alias("class")).distinct()
+    return counts.sparkSession.createDataFrame([(float(c),) for c in classes], "class double")
 
 
 def confusion_matrix(counts: DataFrame, classes: Sequence[float] | None = None) -> DataFrame:
     """Zero-filled (label, prediction, n) over every pair of classes; rows are true labels."""
-    classes = observed_classes(counts) if classes is None else list(classes)
-    literal = F.array(*[F.lit(float(c)) for c in classes])
-    grid = (
-        counts.sparkSession.range(1)
-        .select(F.explode(literal).alias("label"))
-        .select("label", F.explode(literal).alias("prediction"))
-    )
+    found = _classes_frame(counts, classes)
+    # The result has a row for every pair, so the pairs are its size and no more.
+    grid = found.withColumnRenamed("class", "label").crossJoin(found.withColumnRenamed("class", "prediction"))
     return grid.join(counts, ["label", "prediction"], "left").select(
         "label", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )
 
 
-def _per_class(counts: DataFrame, classes: Sequence[float]) -> DataFrame:
+def _per_class(counts: DataFrame, classes: Sequence[float] | None) -> DataFrame:
     """Per class: true count, predicted count and true positives, plus the grand total."""
     roles = counts.select(
         F.explode(
@@ -90,7 +75,6 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def class_report(counts: DataFrame, classes: Sequence[float] | None = None) -> DataFrame:
     """Precision, recall and false-positive rate per class (0.0 on a zero denominator)."""
-    classes = observed_classes(counts) if classes is None else list(classes)
     per = _per_class(counts, classes)
     return per.select(
         "class", "n_true", "n_pred", "tp",
@@ -120,8 +104,7 @@ def swapped_report(counts: DataFrame) -> DataFrame:
     With the roles swapped, "precision" of a class is its recall and "false
     positive rate" is FN / (FN + TN); classes never predicted are omitted.
     """
-    classes = observed_classes(counts)
-    per = _per_class(counts, classes).withColumn("correct", F.sum("tp").over(Window.partitionBy()))
+    per = _per_class(counts, None).withColumn("correct", F.sum("tp").over(Window.partitionBy()))
     return per.where(F.col("n_pred") > 0).select(
         "class",
         _ratio(F.col("tp"), F.col("n_true")).alias("shown_precision"),

@@ -95,3 +95,9 @@ def test_rmse_without_matches_is_null(spark):
     df = spark.createDataFrame([(1, 1, 2, None)], "item_id int, user_id int, rating int, prediction double")
     assert evaluation.rmse_rowwise(df).first()["rmse"] is None
     assert evaluation.rmse_join_weighted_scored(df).first()["n_matched"] == 0
+
+
+def test_report_of_more_than_a_thousand_classes(spark):
+    scored = spark.range(1001).selectExpr("double(id) as label", "double(id) as prediction")
+    report = metrics.class_report(metrics.confusion_counts(scored))
+    assert report.where("precision = 1 and recall = 1 and fpr = 0").count() == 1001
