@@ -33,7 +33,7 @@ PACKED_SHARE = 0.95
 ROW_IDS = 1 << 18
 END_ID = 0
 #: Word pieces remembered per worker. The first ones seen stay, as frequent words are among them; later ones are encoded again.
-PIECE_MEMORY = 300_000
+PIECE_MEMORY = 600_000
 #: Texts encoded together.
 TEXTS_AT_ONCE = 256
 HEADER = struct.Struct("<IHBxH")  # minimum, values, width, exceptions
