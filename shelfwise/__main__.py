@@ -10,8 +10,8 @@ Usage::
 ``--data`` is the folder holding ``rating_lines.parquet``, ``book_lines.parquet``
 and ``site_lines.parquet``. A job is ``<module>:<function>`` under the
 ``shelfwise`` package, taking ``(spark, data_dir)``; ``ingest`` and
-``rankings`` write the full set of ingest or ranking tables; ``land`` turns
-raw delimited text files into a landing table; ``stream`` ingests every
+``rankings`` write the full set of ingest or ranking tables; ``land`` appends
+raw delimited text files to a landing table; ``stream`` ingests every
 landing file not yet processed from a landing folder (``--kind`` ratings,
 books, sites, or board with ``--books`` naming the catalog folder) and
 stops, resuming from ``--checkpoint`` on the next run.
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
         }
         run_to_end(starters[args.kind]())
     elif args.job == "land":
-        landing.read_text_files(spark, args.data).write.mode("overwrite").parquet(args.out)
+        landing.land_text_files(spark, args.data, args.out)
     elif args.job == "ingest":
         ingest.run_ingest(spark, args.data, args.out)
     elif args.job == "rankings":

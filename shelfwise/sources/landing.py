@@ -14,11 +14,15 @@ unique within a landing, so this keeps exactly one row per record.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators.broadcast import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from shelfwise.session import shared_dir
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -76,7 +80,7 @@ def nominal_day(file_name: Column) -> Column:
     return F.when(text != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+def read_text_files(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
     """Land delimited text files as landing-schema rows, one per physical line.
 
     ``file_name`` is the file's base name and ``landed_at`` its modification
@@ -84,6 +88,9 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     each input split is read by one task in file order, so a line's number is
     the count of lines in earlier splits of the same file plus its position
     within its split. Only one row per split is aggregated and windowed.
+
+    The raw lines are stored once with their split and position: reading the
+    files again could cut them into other splits. Line ids start at ``first_id``.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -93,6 +100,9 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"),
     )
+    stored = f"{shared_dir(spark)}/landing-{uuid.uuid4().hex[:12]}/lines"
+    raw.write.parquet(stored)
+    raw = spark.read.schema(raw.schema).parquet(stored)
     blocks = raw.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
     )
@@ -104,9 +114,29 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per split (about 400k for 100 TB at 256 MB splits): measured, then broadcast.
     offsets = broadcast_if_small(offsets)
     return raw.join(offsets, ["file_path", "block_start"]).select(
-        F.col("pos").alias("line_id"),
+        (F.col("pos") + F.lit(first_id)).alias("line_id"),
         "file_name",
         (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
         "landed_at",
         "line",
     )
+
+
+def land_text_files(spark: SparkSession, path: str, table: str) -> None:
+    """Append the text files at ``path`` to the landing table stored at ``table``, creating it if needed.
+
+    Line ids continue after the largest one in the table. A file that the
+    table already holds, with the same name and modification time, is left out,
+    so a repeated run adds nothing. Run one landing at a time per table.
+    """
+    try:
+        landed = read_landing(spark, table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        read_text_files(spark, path).write.parquet(table)
+        return
+    last = landed.agg(F.max("line_id")).first()[0]
+    lines = read_text_files(spark, path, first_id=0 if last is None else last + 1)
+    known = landed.select("file_name", "landed_at").distinct()
+    lines.join(known, ["file_name", "landed_at"], "left_anti").select(*LANDING_SCHEMA.names).write.mode("append").parquet(table)

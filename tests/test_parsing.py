@@ -169,10 +169,32 @@ def test_read_text_files_numbers_lines_across_splits(spark, scratch_dir):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        rows = landing.read_text_files(spark, scratch_dir).collect()
+        lines = landing.read_text_files(spark, scratch_dir)
+        # The files would now be cut into other splits.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+        rows = lines.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     got = {(r.file_name, r.line_no): r.line for r in rows}
     expected = {(name, i + 1): line for name, lines in files.items() for i, line in enumerate(lines)}
     assert got == expected
     assert len({r.line_id for r in rows}) == len(rows)
+
+
+def test_later_landings_append_new_files_with_new_ids(spark, scratch_dir):
+    # Invented rating files: one lands first, a second joins it for the next two runs.
+    import os
+
+    source, table = os.path.join(scratch_dir, "text"), os.path.join(scratch_dir, "rating_lines.parquet")
+    os.mkdir(source)
+    for name, n_runs in (("ratings_2026-02-01_0.csv", 1), ("ratings_2026-02-02_1.csv", 2)):
+        with open(os.path.join(source, name), "w") as fh:
+            fh.write('"reader";"isbn";"score"\n"5";"0005";"5"\n')
+        for _ in range(n_runs):
+            landing.land_text_files(spark, source, table)
+    rows = landing.read_landing(spark, table).collect()
+    assert sorted((r.file_name, r.line_no) for r in rows) == [
+        ("ratings_2026-02-01_0.csv", 1), ("ratings_2026-02-01_0.csv", 2),
+        ("ratings_2026-02-02_1.csv", 1), ("ratings_2026-02-02_1.csv", 2),
+    ]
+    assert len({r.line_id for r in rows}) == 4
