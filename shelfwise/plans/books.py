@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import ranking, sketches, stats
-from shelfwise.plans.ingest import catalog_table, ratings_table, stored_catalog, stored_ratings
+from shelfwise.plans.ingest import catalog_table, ratings_table, stored, stored_catalog, stored_ratings
 
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def isbn_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isbn_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = ratings_table(spark, data_dir)
-    c = catalog_table(spark, data_dir)
+    r = stored(spark, ratings_table(spark, data_dir).select("isbn", "item_id"), "rating_codes")
+    c = stored(spark, catalog_table(spark, data_dir).select("isbn", "item_id"), "catalog_codes")
     return stats.isbn_key_collisions(stats.isbn_keys(r, c), r, c)
 
 

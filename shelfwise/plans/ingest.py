@@ -1,10 +1,10 @@
 """Ingest jobs: landing tables in, typed tables, quarantines and reports out.
 
 Each function takes a session and the folder holding the landing tables
-(``<data_dir>/<table>.parquet``). The landed lines are parsed and classified
-once and stored in the shared folder; the returned DataFrames read that
-store. ``run_ingest`` writes the ratings, catalog and examples tables with
-their quarantines.
+(``<data_dir>/<table>.parquet``). Jobs that pass over the records once parse
+the lines as they go; those that need several passes store what they reuse in
+the shared folder. ``run_ingest`` writes the ratings, catalog and examples
+tables with their quarantines.
 """
 
 from __future__ import annotations
@@ -30,55 +30,54 @@ def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landing_table(spark, data_dir, landing.SITE_LINES)
 
 
-def classified_records(
-    spark: SparkSession, classified: DataFrame, name: str, keep_accepted_lines: bool = False
-) -> DataFrame:
-    """Write every classified record once to the shared folder and read it back.
+def parsed_once(classified: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and ``reason`` of classified records, for one pass over them.
 
-    Parsing is the costliest step of every job. Storing its result means the
-    parse runs once per record, later filters on ``reason`` or derived
-    columns become pushed-down parquet predicates instead of copies of the
-    parse, and downstream stages restart from stored data after a failure.
-    The raw line is kept for rejected records (the quarantine shows it) and,
-    when asked, for accepted ones.
+    A filter on ``reason`` would otherwise be pushed below the parse, with the
+    parse written out again for every column it names. Filters do not pass an
+    exploded column, so wrapping each record in one keeps a single parse.
     """
-    if not keep_accepted_lines:
-        classified = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    record = F.struct(*dict.fromkeys([*columns, "reason"]))
+    return classified.select(F.explode(F.array(record)).alias("record")).select("record.*")
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder on shared storage and read it back, for jobs that pass over it several times."""
     path = f"{shared_dir(spark)}/ingest-{uuid.uuid4().hex[:12]}/{name}"
-    classified.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def rating_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classified_records(spark, ratings.rating_records(rating_lines(spark, data_dir)), "ratings")
+    records = ratings.rating_records(rating_lines(spark, data_dir))
+    return parsed_once(records, *ratings.RATING_COLUMNS, "line")
 
 
 def catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Accepted catalog lines stay: the title-cut check re-splits them.
-    return classified_records(
-        spark, catalog.catalog_records(book_lines(spark, data_dir)), "catalog", keep_accepted_lines=True
-    )
+    records = catalog.catalog_records(book_lines(spark, data_dir))
+    return parsed_once(records, *catalog.CATALOG_COLUMNS, "landed_at", "line")
 
 
 def site_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classified_records(spark, sites.site_records(site_lines(spark, data_dir)), "sites")
+    records = sites.site_records(site_lines(spark, data_dir))
+    return parsed_once(records, *records.columns)
 
 
 def ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted ratings, with ``landed_at`` of their record."""
-    accepted = rating_records(spark, data_dir).where(F.col("reason").isNull())
-    return accepted.select(*ratings.RATING_COLUMNS, "landed_at")
+    records = ratings.rating_records(rating_lines(spark, data_dir))
+    accepted = parsed_once(records, *ratings.RATING_COLUMNS, "landed_at").where(F.col("reason").isNull())
+    return accepted.drop("reason")
 
 
 def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted catalog records, with ``landed_at`` and the raw ``line``."""
-    accepted = catalog_records(spark, data_dir).where(F.col("reason").isNull())
-    return accepted.select(*catalog.CATALOG_COLUMNS, "landed_at", "line")
+    return catalog_records(spark, data_dir).where(F.col("reason").isNull()).drop("reason")
 
 
 def examples_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted labelled examples."""
-    return sites.split_outcomes(site_records(spark, data_dir)).accepted
+    """Accepted labelled examples, stored: models pass over them many times."""
+    return stored(spark, sites.split_outcomes(site_records(spark, data_dir)).accepted, "examples")
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +159,10 @@ def _write_outcomes(classified: DataFrame, split, out_dir: str, accepted_name: s
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write ratings, catalog and examples tables and their quarantines under ``out_dir``.
 
-    Each source is parsed once into the stored classified records, which are
-    then split into the accepted table and the quarantine.
+    Each source is parsed once into stored records, which are then split into
+    the accepted table and the quarantine.
     """
-    _write_outcomes(rating_records(spark, data_dir), ratings.split_outcomes, out_dir, "ratings", "rating_rejects")
-    _write_outcomes(catalog_records(spark, data_dir), catalog.split_outcomes, out_dir, "catalog", "catalog_rejects")
-    _write_outcomes(site_records(spark, data_dir), sites.split_outcomes, out_dir, "examples", "example_rejects")
+    _write_outcomes(stored(spark, rating_records(spark, data_dir), "ratings"), ratings.split_outcomes, out_dir, "ratings", "rating_rejects")
+    _write_outcomes(stored(spark, catalog_records(spark, data_dir), "catalog"), catalog.split_outcomes, out_dir, "catalog", "catalog_rejects")
+    _write_outcomes(stored(spark, site_records(spark, data_dir), "sites"), sites.split_outcomes, out_dir, "examples", "example_rejects")
     landed_file_audit(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/landed_file_audit")

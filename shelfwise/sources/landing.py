@@ -7,9 +7,9 @@ of a file counts. Line 1 of every file is a header.
 The first landing of each file is found with a per-file aggregate (one row
 per file, computed with map-side partial aggregation) that is joined back to
 the lines. The per-file table is tiny next to the lines, so after measuring
-it the join is a broadcast hash join and the lines are never shuffled.
-Landings of one file carry distinct ``landed_at`` values, and ``line_no`` is
-unique within a landing, so this keeps exactly one row per record.
+it the join is a broadcast hash join and the lines are never shuffled. Only
+where a file landed twice at the same instant are its lines grouped, to keep
+the one with the smallest ``line_id`` for each record.
 """
 
 from __future__ import annotations
@@ -63,10 +63,21 @@ def file_first_landings(lines: DataFrame) -> DataFrame:
 
 
 def first_landing_lines(lines: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Lines of each file's first landing, header lines included."""
-    firsts = broadcast_if_small(file_first_landings(lines), broadcast_rows)
-    cond = (lines["file_name"] == firsts["file_name"]) & (lines["landed_at"] == firsts["first_landed_at"])
-    return lines.join(firsts, cond, "left_semi")
+    """Lines of each file's first landing, header lines included; one row for each line number."""
+    # Lines numbered 1 to n have n as their largest number and n(n+1)/2 as their sum.
+    n, last, total = F.count(F.lit(1)), F.max("line_no").cast("long"), F.sum("line_no")
+    numbered = (n == last) & (2 * total == n * (n + 1))
+    landings = lines.groupBy("file_name", "landed_at").agg((~numbered).alias("unsure"))
+    earliest = F.min(F.struct("landed_at", "unsure")).alias("first")
+    firsts = broadcast_if_small(landings.groupBy("file_name").agg(earliest).select("file_name", "first.*"), broadcast_rows)
+    keys = ["file_name", "landed_at"]
+    if firsts.where("unsure").isEmpty():
+        return lines.join(firsts, keys, "left_semi").select(*lines.columns)
+    # Also taken for landings with missing lines, where it changes nothing.
+    same_record = Window.partitionBy("file_name", "line_no").orderBy("line_id")
+    repeated = lines.join(firsts.where("unsure"), keys, "left_semi").withColumn("nth", F.row_number().over(same_record))
+    single = lines.join(firsts.where("NOT unsure"), keys, "left_semi")
+    return single.select(*lines.columns).unionByName(repeated.where("nth = 1").select(*lines.columns))
 
 
 def records(lines: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -84,7 +95,8 @@ def read_text_files(spark: SparkSession, path: str, first_id: int = 0) -> DataFr
     """Land delimited text files as landing-schema rows, one per physical line.
 
     ``file_name`` is the file's base name and ``landed_at`` its modification
-    time. Line numbers are computed without gathering a file into one task:
+    time, unless the files lie in folders that give them, such as
+    ``file_name=a.csv/landed_at=2026-03-14 03:00:00/``. Line numbers are computed without gathering a file into one task:
     each input split is read by one task in file order, so a line's number is
     the count of lines in earlier splits of the same file plus its position
     within its split. Only one row per split is aggregated and windowed.
@@ -92,11 +104,14 @@ def read_text_files(spark: SparkSession, path: str, first_id: int = 0) -> DataFr
     The raw lines are stored once with their split and position: reading the
     files again could cut them into other splits. Line ids start at ``first_id``.
     """
-    raw = spark.read.text(path).select(
+    text = spark.read.text(path)
+    name = "file_name" if "file_name" in text.columns else "_metadata.file_name"
+    time = "landed_at" if "landed_at" in text.columns else "_metadata.file_modification_time"
+    raw = text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col(name).cast("string").alias("file_name"),
+        F.col(time).cast("timestamp").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"),
     )
@@ -122,10 +137,10 @@ def read_text_files(spark: SparkSession, path: str, first_id: int = 0) -> DataFr
     )
 
 
-def land_text_files(spark: SparkSession, path: str, table: str) -> None:
+def land_text_files(spark: SparkSession, path: str, table: str, first_id: int = 0) -> None:
     """Append the text files at ``path`` to the landing table stored at ``table``, creating it if needed.
 
-    Line ids continue after the largest one in the table. A file that the
+    Line ids start at ``first_id`` in a new table and continue after the largest one in an existing table. A file that the
     table already holds, with the same name and modification time, is left out,
     so a repeated run adds nothing. Run one landing at a time per table.
     """
@@ -134,9 +149,9 @@ def land_text_files(spark: SparkSession, path: str, table: str) -> None:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        read_text_files(spark, path).write.parquet(table)
+        read_text_files(spark, path, first_id).write.parquet(table)
         return
     last = landed.agg(F.max("line_id")).first()[0]
-    lines = read_text_files(spark, path, first_id=0 if last is None else last + 1)
+    lines = read_text_files(spark, path, first_id=first_id if last is None else last + 1)
     known = landed.select("file_name", "landed_at").distinct()
     lines.join(known, ["file_name", "landed_at"], "left_anti").select(*LANDING_SCHEMA.names).write.mode("append").parquet(table)

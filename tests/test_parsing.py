@@ -148,6 +148,17 @@ def test_relanded_file_counts_once(spark):
     assert [(r.line_id, r.user_id) for r in out] == [(1, 1), (2, 2)]
 
 
+def test_landings_at_the_same_instant_count_once(spark):
+    # An invented file that landed twice at once, and another whose second line is missing.
+    lines = ['"reader";"isbn";"score"', '"1";"0001";"5"', '"2";"0002";"6"']
+    first = _landing(spark, lines)
+    again = first.withColumn("line_id", F.col("line_id") + 100)
+    gap = _landing(spark, lines, "g_2026-01-01_0.csv").withColumn("line_id", F.col("line_id") + 200).where("line_no <> 2")
+    landed = again.unionByName(first).unionByName(gap)
+    out = ratings.ingest_ratings(landed).accepted.collect()
+    assert sorted((r.line_id, r.user_id) for r in out) == [(1, 1), (2, 2), (202, 2)]
+
+
 @pytest.mark.parametrize("name,expected", [("ratings_2026-03-14_0000041.csv", dt.date(2026, 3, 14)),
                                            ("no_date.csv", None)])
 def test_nominal_day(spark, name, expected):

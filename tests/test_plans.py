@@ -27,11 +27,12 @@ def test_rankings_are_bounded_top_k(spark, sf_small):
         assert "TakeOrderedAndProject" in _plan(job(spark, sf_small))
 
 
-def test_stats_scan_prunes_columns_and_pushes_reason(spark, sf_small):
+def test_one_pass_jobs_parse_once_and_store_nothing(spark, sf_small):
     plan = _plan(books.item_rating_stats(spark, sf_small))
-    scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
-    assert "isnull(reason" in scan
-    assert "line:" not in scan.split("ReadSchema:")[1]
+    assert "rating_lines.parquet" in plan
+    # One projection splits the lines, and no filter does.
+    splitting = [node for node in plan.split("+- ") if "split(line" in node]
+    assert len(splitting) == 1 and splitting[0].startswith("Project")
 
 
 def test_first_landing_never_shuffles_lines(spark, sf_small):
