@@ -1,11 +1,12 @@
 """URL filter: host and path rules, and a character language-model ratio for the rest.
 
-URLs that a rule decides, or whose host holds a word known from spam, are
-examples of accepted and rejected URLs. One Markov model of characters is
-counted for each side. A character's probability given its last characters is
-mixed with those given fewer of them, so rare contexts fall back smoothly. The
-mean log ratio per character is compared with a threshold taken from the
-accepted examples.
+URLs whose host holds a word known from spam are examples of rejected URLs, all
+others of accepted ones. Rules only override verdicts: they often stand for a
+whole country or language, whose endings say nothing about other URLs. One
+Markov model of characters is counted for each side. A character's probability
+given its last characters is mixed with those given fewer of them, so rare
+contexts fall back smoothly. The mean log ratio per character is compared with a
+threshold taken from the accepted examples, or with 0 where that is lower.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ SPAM_WORDS = ("bets", "casino", "loans", "pills", "spam", "xxx")
 ORDER = 4
 #: Weight of the shorter context's probability, in observations.
 PRIOR = 2.0
-#: Share of accepted examples that the threshold lets through.
+#: Least share of accepted examples that the threshold lets through.
 ACCEPTED_SHARE = 0.98
 
 
@@ -73,18 +74,24 @@ def character_ratios(spark: SparkSession, texts: DataFrame) -> DataFrame:
 
 
 def filter_urls(
-    spark: SparkSession, pages: DataFrame, rules: list[tuple[str, str]] | None = None, spam_words: tuple[str, ...] = SPAM_WORDS
+    spark: SparkSession,
+    pages: DataFrame,
+    rules: list[tuple[str, str]] | None = None,
+    spam_words: tuple[str, ...] = SPAM_WORDS,
+    holdout: Column | None = None,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every row of ``pages``.
 
-    ``score`` is the mean log ratio per character, above the threshold of
-    accepted examples where positive; a rule overrides it. Without accepted or
-    without rejected examples no URL is blocked by its score. A null or broken
-    url has an empty host and path and is judged as the empty text.
+    ``score`` is the mean log ratio per character less the threshold; where it is
+    positive, the URL is blocked. A rule overrides it. Without accepted or
+    without rejected examples no URL is blocked by its score. ``holdout`` marks
+    rows that are judged but never learnt from. A null or broken url has an empty
+    host and path and is judged as the empty text.
     """
     rules = rules or RULES
     host, path = url_parts(F.col("url"))
-    parted = pages.select("page_id", host.alias("host"), path.alias("path"))
+    learnt = F.lit(True) if holdout is None else ~F.coalesce(holdout, F.lit(False))
+    parted = pages.select("page_id", host.alias("host"), path.alias("path"), learnt.alias("learnt"))
     ruled = parted.withColumns(
         {
             "rule": longest_rule(F.col("host"), F.col("path"), rules, 1),
@@ -93,7 +100,7 @@ def filter_urls(
         }
     )
     spam = reduce(lambda a, b: a | b, [F.contains("host", F.lit(w)) for w in spam_words], F.lit(False))
-    accepted, rejected = ~spam & (F.col("ruled") == "allow"), spam | (F.col("ruled") == "block")
+    accepted, rejected = F.col("learnt") & ~spam, F.col("learnt") & spam
     examples = ruled.groupBy("text").agg(
         F.coalesce(F.sum(accepted.cast("long")), F.lit(0)).alias("accepted"),
         F.coalesce(F.sum(rejected.cast("long")), F.lit(0)).alias("rejected"),
@@ -104,7 +111,10 @@ def filter_urls(
     scores = stored(spark, scores.agg(F.avg("ratio").alias("ratio")), "scores")
     limit = scores.where("accepted > 0").agg(F.percentile_approx("ratio", ACCEPTED_SHARE, F.lit(10_000)).alias("limit"))
     one_sided = scores.agg(F.coalesce(F.sum("rejected"), F.lit(0)).alias("n_rejected"))
-    threshold = F.broadcast(limit.crossJoin(one_sided).select(F.when(F.col("n_rejected") > 0, F.col("limit")).alias("limit")))
+    # Never below 0, where a URL is likelier accepted than rejected.
+    two_sided = (F.col("n_rejected") > 0) & F.col("limit").isNotNull()
+    at_least = F.when(two_sided, F.greatest("limit", F.lit(0.0)))
+    threshold = F.broadcast(limit.crossJoin(one_sided).select(at_least.alias("limit")))
     judged = scores.select("text", "ratio").join(threshold)
     score = F.coalesce(F.col("ratio") - F.col("limit"), F.lit(0.0))
     by_score = F.when(F.col("score") > 0, "block").otherwise("allow")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import decontaminate, license_scan, line_rules, mixing, page_text, quality, simhash, toxicity, url_filter
-from shelfwise.llm.common import read_table
+from shelfwise.llm.common import fold, read_table
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -33,6 +33,19 @@ def test_line_rules_keep_good_documents(spark, data_root):
     assert sum(bad) / len(bad) < 0.2
 
 
+def test_urls_without_a_rule_are_blocked_only_on_spam_hosts(spark, data_root):
+    pages = read_table(spark, f"{data_root}/sf0.1", "pages")
+    site = F.regexp_extract(url_filter.url_parts(F.col("url"))[0], r"[^.]+\.[^.]+\.[^.]+$", 0)
+    held_out = fold(site, 5) == 0
+    judged = url_filter.filter_urls(spark, pages, holdout=held_out).where("rule is null")
+    for rows in (judged.join(pages.where(held_out), "page_id", "left_semi").collect(), url_filter.filter_urls(spark, pages).where("rule is null").collect()):
+        spam = [r.verdict for r in rows if any(w in r.host for w in url_filter.SPAM_WORDS)]
+        clean = [r.verdict for r in rows if not any(w in r.host for w in url_filter.SPAM_WORDS)]
+        assert len(clean) > 200 and len(spam) > 20
+        assert clean.count("block") <= 0.02 * len(clean)
+        assert spam.count("block") >= 0.98 * len(spam)
+
+
 def test_toxic_sentence_is_located():
     insult, plain = "You utter nitwit.", "The weather is mild."  # made up for the test
     texts = [" ".join([plain] * 5 + [insult] * (i % 2) + [f"Number {i} is here."]) for i in range(60)]
