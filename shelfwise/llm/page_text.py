@@ -170,8 +170,10 @@ def read_page(page: str | None) -> tuple[list[str], int, list[dict]]:
         if s == scope:
             blocks.append(block)
         place.append(len(blocks))
-    parts = {h: {"hash": h, "first": place[a], "last": place[b]} for h, a, b in reader.parts}
-    return blocks, xxhash.xxh64_intdigest("\n".join(blocks)) - (1 << 63), list(parts.values())
+    # A part may stand in several places; those without blocks count as one.
+    parts = dict.fromkeys((h, place[a], place[b]) if place[a] < place[b] else (h, 0, 0) for h, a, b in reader.parts)
+    listed = [{"hash": h, "first": first, "last": last} for h, first, last in parts]
+    return blocks, xxhash.xxh64_intdigest("\n".join(blocks)) - (1 << 63), listed
 
 
 def _parsed(page: Column) -> Column:

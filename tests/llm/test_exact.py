@@ -176,6 +176,13 @@ def test_recurring_part_of_a_site_goes_and_shared_paragraphs_stay(spark):
     assert texts[10] == texts[11] == ""
 
 
+def test_site_part_goes_from_every_place_it_stands_in(spark):
+    page = "<article><div>Like us</div><p>Own {0}</p><div>Like us</div></article>"
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(6)]
+    out = page_text.main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text, r.n_templates) for r in out} == {(i, f"Own {i}", 1) for i in range(6)}
+
+
 def test_rates_reach_the_target_shares(spark):
     rng = random.Random(6)
     words = {"en": ["the", "and", "of", "with"], "de": ["der", "und", "von", "mit"]}
