@@ -44,10 +44,7 @@ TEMPLATES = [
 
 
 def template_runs(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
-    """``hash`` of every word run of every template, with its ``place``, the template's number, label and number of runs.
-
-    A template may have up to 64 runs, one bit each in the coverage mask.
-    """
+    """``hash`` of every word run of every template, with its ``place``, the template's number, label and number of runs."""
     rows = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, label string, text string")
     hashed = rows.select("template", "label", F.split(spaced_words(F.col("text")), " ").alias("words"))
     hashed = hashed.select("template", "label", shingle_hashes(F.col("words"), RUN).alias("runs"))
@@ -57,10 +54,11 @@ def template_runs(spark: SparkSession, templates: list[tuple[str, str]]) -> Data
 def notice_spans(texts: DataFrame, runs: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Spans of ``texts`` (``row_key``, ``spaced``) that hold a template: ``label``, ``first`` word and ``share`` covered."""
     words = texts.select("row_key", F.split("spaced", " ").alias("words"))
+    # One bit for each run of a template, in one mask for every 64 runs; the shift takes the place modulo 64.
     hits = (
         words.select("row_key", F.posexplode_outer(shingle_hashes(F.col("words"), RUN)).alias("at", "hash"))
         .join(F.broadcast(runs), "hash")
-        .groupBy("row_key", "template", "label", "n_runs", (F.col("at") - F.col("place")).alias("diagonal"))
+        .groupBy("row_key", "template", "label", "n_runs", (F.col("at") - F.col("place")).alias("diagonal"), F.expr("place div 64").alias("mask"))
         .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("held"))
     )
     in_order = Window.partitionBy("row_key", "template").orderBy("diagonal")
@@ -68,8 +66,10 @@ def notice_spans(texts: DataFrame, runs: DataFrame, coverage: float = COVERAGE)
     merged = (
         hits.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(in_order))
-        .groupBy("row_key", "template", "label", "n_runs", "span")
+        .groupBy("row_key", "template", "label", "n_runs", "span", "mask")
         .agg(F.min("diagonal").alias("first"), F.bit_count(F.bit_or("held")).alias("n_held"))
+        .groupBy("row_key", "template", "label", "n_runs", "span")
+        .agg(F.min("first").alias("first"), F.sum("n_held").alias("n_held"))
     )
     share = F.col("n_held") / F.col("n_runs")
     return merged.select("row_key", "label", "first", share.alias("share")).where(F.col("share") >= coverage)

@@ -51,6 +51,14 @@ def test_license_notice_with_an_extra_word_is_one_span(spark):
     assert {r.doc_id: r.labels for r in rows} == {1: "gpl", 2: ""}
 
 
+def test_license_templates_may_have_any_length(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    texts = [(1, "Before. " + " ".join(words) + " after"), (2, " ".join(words[:150])), (3, " ".join(words[:200] + ["more"] + words[200:]))]
+    rows = license_scan.scan_licenses(spark, spark.createDataFrame(texts, "doc_id long, text string"), [("long", " ".join(words))]).collect()
+    assert {r.doc_id: (r.labels, round(r.score, 2)) for r in rows} == {1: ("long", 1.0), 2: ("", 0.0), 3: ("long", 0.99)}
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text or ""))
     runs = [words[i : i + 3] for i in range(len(words) - 2)] if len(words) >= 3 else [words] if words else []
