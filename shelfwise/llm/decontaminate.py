@@ -11,10 +11,14 @@ the document decides.
 A window can only agree with an item if it holds the shingle that gives the
 item its smallest value. Those shingles are few, so a first broadcast join
 leaves only windows that may agree, and only these get sketches.
+
+Items too short for a shingle are looked up among all word runs of their length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +34,23 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 def _hashed(table: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` and the ``shingles`` of ``text``; a text of fewer words is one shingle, one without words has none."""
+    """``keep`` and the ``shingles`` of ``text``; a text of fewer words has none."""
     words = table.select(*keep, F.split(spaced_words(F.col("text")), " ").alias("words"))
-    whole = F.when(F.get("words", F.lit(0)) == "", F.array().cast("array<bigint>")).otherwise(
-        F.array(F.xxhash64(F.array_join("words", " ")))
-    )
-    runs = F.when(F.size("words") < SHINGLE, whole).otherwise(shingle_hashes(F.col("words"), SHINGLE))
-    return words.select(*keep, runs.alias("shingles"))
+    return words.select(*keep, shingle_hashes(F.col("words"), SHINGLE).alias("shingles"))
+
+
+def _short_items(docs: DataFrame, items: DataFrame) -> list[DataFrame]:
+    """Rows of ``docs`` (``row_key``, ``doc_id``, ``text``) that hold an item of fewer than ``SHINGLE`` words, by its length."""
+    spaced = items.select("item_id", spaced_words(F.col("text")).alias("spaced")).where("spaced != ''")
+    short = spaced.select("item_id", F.split("spaced", " ").alias("words")).where(F.size("words") < SHINGLE)
+    found = []
+    for row in short.select(F.size("words").alias("n")).distinct().collect():
+        wanted = short.where(F.size("words") == row.n).select("item_id", F.explode_outer(shingle_hashes(F.col("words"), row.n)).alias("run"))
+        words = docs.select("row_key", "doc_id", F.split(spaced_words(F.col("text")), " ").alias("words"))
+        runs = words.select("row_key", "doc_id", F.explode_outer(shingle_hashes(F.col("words"), row.n)).alias("run"))
+        held = runs.join(broadcast_if_small(wanted), "run")
+        found.append(held.select("row_key", "doc_id", "item_id", F.lit(1.0).alias("containment")))
+    return found
 
 
 def _sketch(shingle: str) -> list:
@@ -53,8 +67,8 @@ def contained_items(spark: SparkSession, docs: DataFrame, items: DataFrame, thre
     """``row_key`` of documents, ``doc_id``, ``item_id`` and ``containment``: the share of the item's shingles they hold.
 
     ``row_key`` names a row by its id and text. Items without words match
-    nothing; null texts count as empty. Items of fewer than five words are one
-    shingle and match documents that consist of it.
+    nothing; null texts count as empty. Items of fewer than five words match
+    where their words stand in a row.
     """
     sized = _hashed(items, "item_id").select("item_id", F.array_distinct("shingles").alias("shingles"), F.size("shingles").alias("n"))
     sized = stored(spark, sized.where("n > 0").withColumn("part", F.ceil(F.log2("n")).cast("int")), "items")
@@ -83,7 +97,7 @@ def contained_items(spark: SparkSession, docs: DataFrame, items: DataFrame, thre
     candidates = agreeing.select("row_key", "item_id").distinct().join(sized.select("item_id", F.col("shingles").alias("item")), "item_id")
     share = F.size(F.array_intersect("item", "shingles")) / F.size("item")
     checked = held.join(candidates, "row_key").select("row_key", "doc_id", "item_id", share.alias("containment"))
-    return checked.where(F.col("containment") >= threshold).distinct()
+    return reduce(DataFrame.unionByName, _short_items(keyed, items), checked.where(F.col("containment") >= threshold)).distinct()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -155,6 +155,14 @@ def test_benchmark_items_are_found_inside_long_documents(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(spark, docs, table).collect()} == {0, 1, 2}
 
 
+def test_short_benchmark_items_are_found_where_their_words_stand_in_a_row(spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "blue whale"), (4, "to be or not"), (5, "?"), (6, None)], "item_id long, text string")
+    texts = ["It is Paris, of course, as all know.", "The blue-whale is a large animal.", "A whale is blue and very large.", "To be, or not to be", "paris", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.contained_items(spark, docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(0, 1, 1.0), (1, 2, 1.0), (3, 4, 1.0), (4, 1, 1.0)]
+
+
 def test_url_rules(spark):
     urls = {
         "http://A.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
