@@ -64,16 +64,16 @@ def file_first_landings(lines: DataFrame) -> DataFrame:
 
 def first_landing_lines(lines: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Lines of each file's first landing, header lines included; one row for each line number."""
-    # Lines numbered 1 to n have n as their largest number and n(n+1)/2 as their sum.
-    n, last, total = F.count(F.lit(1)), F.max("line_no").cast("long"), F.sum("line_no")
-    numbered = (n == last) & (2 * total == n * (n + 1))
-    landings = lines.groupBy("file_name", "landed_at").agg((~numbered).alias("unsure"))
+    # One bit for each line number, 64 to a group; the shift takes the number modulo 64. A repeated number adds no bit.
+    numbers = F.bit_count(F.bit_or(F.expr("shiftleft(1L, line_no)")))
+    groups = lines.groupBy("file_name", "landed_at", F.expr("line_no div 64").alias("group"))
+    repeats = groups.agg((F.count(F.lit(1)) > numbers).alias("repeats"))
+    landings = repeats.groupBy("file_name", "landed_at").agg(F.max("repeats").alias("unsure"))
     earliest = F.min(F.struct("landed_at", "unsure")).alias("first")
     firsts = broadcast_if_small(landings.groupBy("file_name").agg(earliest).select("file_name", "first.*"), broadcast_rows)
     keys = ["file_name", "landed_at"]
     if firsts.where("unsure").isEmpty():
         return lines.join(firsts, keys, "left_semi").select(*lines.columns)
-    # Also taken for landings with missing lines, where it changes nothing.
     same_record = Window.partitionBy("file_name", "line_no").orderBy("line_id")
     repeated = lines.join(firsts.where("unsure"), keys, "left_semi").withColumn("nth", F.row_number().over(same_record))
     single = lines.join(firsts.where("NOT unsure"), keys, "left_semi")

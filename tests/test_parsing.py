@@ -159,6 +159,14 @@ def test_landings_at_the_same_instant_count_once(spark):
     assert sorted((r.line_id, r.user_id) for r in out) == [(1, 1), (2, 2), (202, 2)]
 
 
+def test_landings_at_the_same_instant_count_once_where_both_lack_lines(spark):
+    # An invented file that landed twice at once, both times without its lines 2 and 3.
+    lines = ['"reader";"isbn";"score"'] + [f'"{i}";"000{i}";"5"' for i in (1, 2, 3)]
+    first = _landing(spark, lines).where("line_no in (1, 4)")
+    landed = first.unionByName(first.withColumn("line_id", F.col("line_id") + 100))
+    assert [(r.line_id, r.user_id) for r in ratings.ingest_ratings(landed).accepted.collect()] == [(3, 3)]
+
+
 @pytest.mark.parametrize("name,expected", [("ratings_2026-03-14_0000041.csv", dt.date(2026, 3, 14)),
                                            ("no_date.csv", None)])
 def test_nominal_day(spark, name, expected):
