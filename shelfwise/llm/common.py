@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from shelfwise.session import shared_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Byte by byte: A-Z in lower case, other ASCII but digits and letters as a space.
+WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,6 +59,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
 
 
+def byte_words(text: str | None) -> list[bytes]:
+    """The words that ``spaced_words`` joins, as UTF-8, for code that runs inside Python tasks."""
+    return (text or "").encode().translate(WORD_BYTES).split()
+
+
 def spaced_words(text: Column) -> Column:
     """The text's words (runs of digits, letters and non-ASCII characters), lower-cased and joined by one space."""
     return F.trim(F.regexp_replace(ascii_lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))

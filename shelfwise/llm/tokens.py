@@ -11,7 +11,6 @@ block starts, so one block can be read without the others.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shelfwise.llm.common import read_table
+from shelfwise.llm.encoders import SpacedEncoder
 from shelfwise.session import shared_dir
 
 BLOCK = 1024
@@ -32,8 +32,6 @@ PACKED_SHARE = 0.95
 #: A row of the token table is closed once it holds this many ids.
 ROW_IDS = 1 << 18
 END_ID = 0
-#: Word pieces remembered per worker. The first ones seen stay, as frequent words are among them; later ones are encoded again.
-PIECE_MEMORY = 600_000
 #: Texts encoded together.
 TEXTS_AT_ONCE = 256
 HEADER = struct.Struct("<IHBxH")  # minimum, values, width, exceptions
@@ -68,68 +66,10 @@ def unpack_block(data: memoryview | bytes, at: int = 0) -> np.ndarray:
     return values + np.uint32(low)
 
 
-class TextEncoder:
-    """Token ids of whole texts, as little-endian 32-bit integers, by a byte-level tokenizer.
-
-    The tokenizer never joins a word with what follows the next single space,
-    so texts are cut there and each piece is encoded once and remembered. New
-    pieces are encoded as one text; since every byte of it belongs to one
-    token, the tokens' lengths tell where each piece ends.
-    """
-
-    CUT = re.compile(r"(?<=\S) (?=\S)")
-    WIDE = re.compile(r"\s\s")
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        # A byte-level vocabulary writes each byte as one character.
-        for token, i in vocabulary.items():
-            self.n_bytes[i] = len(token)
-        for i, token in self.tokenizer.get_added_tokens_decoder().items():
-            self.n_bytes[i] = len(token.content.encode())
-        self.known: dict[str, bytes] = {}
-
-    def _cut(self, text: str) -> list[str]:
-        """Pieces between single spaces that have no white space on either side."""
-        plain = not (text[:1].isspace() or text[-1:].isspace() or self.WIDE.search(text))
-        return text.split(" ") if plain else self.CUT.split(text)
-
-    def _learn(self, pieces: list[str]) -> None:
-        for at in range(0, len(pieces), 2000):
-            some = pieces[at : at + 2000]
-            text = " " + " ".join(some)
-            ids = np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-            ends = np.cumsum([len(p.encode()) + 1 for p in some])
-            stops = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
-            raw, start = ids.tobytes(), 0
-            for piece, stop in zip(some, stops.tolist(), strict=True):
-                self.known[piece] = raw[4 * start : 4 * stop]
-                start = stop
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self._cut(t) for t in texts]
-        firsts = self.tokenizer.encode_batch_fast([c[0] for c in cut], add_special_tokens=False)
-        new = list(set().union(*(c[1:] for c in cut)).difference(self.known))
-        self._learn(new)
-        found = [
-            np.asarray(f.ids, dtype="<u4").tobytes() + b"".join(map(self.known.__getitem__, c[1:]))
-            for f, c in zip(firsts, cut, strict=True)
-        ]
-        if len(self.known) > PIECE_MEMORY:
-            for piece in new:
-                del self.known[piece]
-        return found
-
-
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> TextEncoder:
+def _encoder(path: str) -> SpacedEncoder:
     """One encoder per Python worker, so that later tasks know the pieces of earlier ones."""
-    return TextEncoder(path)
+    return SpacedEncoder(path)
 
 
 def _row(part: int, row: int, start: int, doc_ids: list, texts: list[bytes]) -> dict:
