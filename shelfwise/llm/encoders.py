@@ -17,7 +17,7 @@ import numpy as np
 import regex
 
 #: Words, and parts of words, remembered per worker. The first ones seen stay, as frequent ones are among them.
-MEMORY = 400_000
+MEMORY = 700_000
 WORDS_AT_ONCE = 2000
 
 
@@ -55,50 +55,59 @@ class WordwiseEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(f.ids, dtype="<u4").tobytes() for f in found]
 
-    def written(self, part: str) -> str:
-        """A part as the model gets it, before its bytes are written as characters."""
-        return part
+    def written(self, text: str) -> str:
+        """A text as the tokenizer sees it before it cuts it into parts."""
+        return text
 
     def _learn_parts(self, parts: list[str]) -> None:
-        text = "\0".join(map(self.written, parts)).encode().decode("latin-1").translate(self.byte_characters)
+        text = "\0".join(parts if self.BEFORE else [p.lstrip(" ") for p in parts]).encode().decode("latin-1").translate(self.byte_characters)
         for part, characters in zip(parts, text.split(self.byte_characters[0]), strict=True):
             self.parts[part] = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(characters)])
 
+    def _plain(self, words: list[str]) -> bool:
+        """Whether all of ``words`` can be cut by ``PARTS``."""
+        text = "".join(words)
+        return bool(self.PLAIN.fullmatch(text)) and not any(s in text for s in self.special)
+
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if self.PLAIN.fullmatch(w) and not any(s in w for s in self.special)]
-        others = list(set(words).difference(plain))
-        self.known.update(zip(others, self.whole([self.BEFORE + w for w in others]), strict=True))
-        for at in range(0, len(plain), WORDS_AT_ONCE):
-            some = plain[at : at + WORDS_AT_ONCE]
-            parts = self.PARTS.findall(" " + " ".join(some))
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            if not self._plain(some):
+                odd = [w for w in some if not self._plain([w])]
+                self.known.update(zip(odd, self.whole([self.BEFORE + w for w in odd]), strict=True))
+                some = list(set(some).difference(odd))
+            parts = self.PARTS.findall(self.written(" " + " ".join(some))) if some else []
             new = list(set(parts).difference(self.parts))
-            self._learn_parts(new)
+            if new:
+                self._learn_parts(new)
             found = [self.parts[p] for p in parts]
             starts = [i for i, p in enumerate(parts) if p[0] == " "]
             for word, start, stop in zip(some, starts, [*starts[1:], len(parts)], strict=True):
-                self.known[word] = b"".join(found[start:stop])
+                self.known[word] = found[start] if stop - start == 1 else b"".join(found[start:stop])
             if len(self.parts) > MEMORY:
                 for part in new:
                     del self.parts[part]
 
-    def learn(self, words: list[list[str]]) -> list[str]:
-        """Encode the words not known yet; returns them."""
-        new = list(set().union(*words).difference(self.known))
-        self._learn(new)
-        return new
-
-    def forget(self, new: list[str]) -> None:
-        """Drop ``new`` words again once the memory is full."""
+    def joined(self, texts: list[list[str]]) -> list[bytes]:
+        """Ids of texts that are cut into words."""
+        found = [list(map(self.known.get, words)) for words in texts]
+        gaps = [[i for i, ids in enumerate(f) if ids is None] for f in found]
+        new = {words[i] for words, at in zip(texts, gaps, strict=True) for i in at}
+        self._learn(list(new))
+        for words, f, at in zip(texts, found, gaps, strict=True):
+            for i in at:
+                f[i] = self.known[words[i]]
         if len(self.known) > MEMORY:
             for word in new:
                 del self.known[word]
+        return list(map(b"".join, found))
 
 
 class SpacedEncoder(WordwiseEncoder):
     """For byte-level tokenizers, which keep white space and join a word with the one space before it."""
 
     PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-    PLAIN = re.compile("[\n!-~¡-ɏ]+")
+    PLAIN = re.compile("[\n!-~¡-ɏ]*")
     BEFORE = " "
     CUT = re.compile(r"(?<=\S) (?=\S)")
     WIDE = re.compile(r"\s\s")
@@ -112,10 +121,7 @@ class SpacedEncoder(WordwiseEncoder):
         """Ids of each text as little-endian 32-bit integers."""
         cut = [self._cut(t) for t in texts]
         firsts = self.whole([c[0] for c in cut])
-        new = self.learn([c[1:] for c in cut])
-        found = [f + b"".join(map(self.known.__getitem__, c[1:])) for f, c in zip(firsts, cut, strict=True)]
-        self.forget(new)
-        return found
+        return [f + rest for f, rest in zip(firsts, self.joined([c[1:] for c in cut]), strict=True)]
 
 
 class UnspacedEncoder(WordwiseEncoder):
@@ -123,25 +129,16 @@ class UnspacedEncoder(WordwiseEncoder):
 
     PARTS = regex.compile(r" ?(?:'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)")
     #: U+0130 is lower-cased to two characters.
-    PLAIN = re.compile("[!-~¡-įı-ɏ]+")
+    PLAIN = re.compile("[!-~¡-įı-ɏ]*")
     #: White space to Python, but not to the tokenizer.
     UNCUT = re.compile(r"[\x1c-\x1f]")
 
-    def written(self, part: str) -> str:
-        return part.lstrip(" ")
+    def written(self, text: str) -> str:
+        return text.lower()
 
     def _cut(self, text: str) -> list[str]:
-        return re.split("[ \t\n]+", text) if self.UNCUT.search(text) else text.split()
-
-    def _learn(self, words: list[str]) -> None:
-        lower = [w.lower() if self.PLAIN.fullmatch(w) else w for w in words]
-        super()._learn(list(set(lower).difference(self.known)))
-        self.known.update(zip(words, [self.known[w] for w in lower], strict=True))
+        return re.findall("[^ \t\n]+", text) if self.UNCUT.search(text) else text.split()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        cut = [self._cut(t) for t in texts]
-        new = self.learn(cut)
-        found = [b"".join(map(self.known.__getitem__, words)) for words in cut]
-        self.forget(new)
-        return found
+        return self.joined([self._cut(t) for t in texts])
