@@ -76,7 +76,9 @@ class WordwiseEncoder:
                 odd = [w for w in some if not self._plain([w])]
                 self.known.update(zip(odd, self.whole([self.BEFORE + w for w in odd]), strict=True))
                 some = list(set(some).difference(odd))
-            parts = self.PARTS.findall(self.written(" " + " ".join(some))) if some else []
+                if not some:
+                    continue
+            parts = self.PARTS.findall(self.written(" " + " ".join(some)))
             new = list(set(parts).difference(self.parts))
             if new:
                 self._learn_parts(new)
