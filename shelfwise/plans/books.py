@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import ranking, sketches, stats
+from shelfwise.operators import dense_core, ranking, similarity, sketches, stats
 from shelfwise.plans.ingest import catalog_table, ratings_table, stored, stored_catalog, stored_ratings
+from shelfwise.session import Workspace
 
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,21 @@ def top_rated_books_lexical(
     return ranking.top_rated_lexical(catalog_table(spark, data_dir), stats.item_rating_stats(r), k, min_count)
 
 
+def similar_books(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
+    """For every book with more than 100 ratings, the k others that share most of its readers."""
+    work = Workspace(spark, "similar")
+    ratings = work.stored(ratings_table(spark, data_dir).select("item_id", "user_id"), "ratings")
+    return similarity.similar_books(work.stored(similarity.supported_readers(ratings), "readers"), k)
+
+
+def rating_core(spark: SparkSession, data_dir: str, min_partners: int = dense_core.DEFAULT_MIN_PARTNERS) -> DataFrame:
+    """Write the ratings of readers and books that keep at least five partners, and read them back."""
+    work = Workspace(spark, "dense")
+    ratings = ratings_table(spark, data_dir).select("file_name", "line_no", "user_id", "item_id", "rating")
+    ratings = work.stored(ratings, "ratings")
+    return work.stored(dense_core.rating_core(spark, ratings, min_partners), "core_ratings")
+
+
 def run_rankings(spark: SparkSession, data_dir: str, out_dir: str, tables_dir: str | None = None) -> None:
     """Write per-book statistics and the two rankings under ``out_dir``.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (partition coalescing
 # and skew-join splitting), UTC timestamps and Arrow transfer for pandas.
@@ -49,3 +51,27 @@ def shared_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(f"{warehouse.rstrip('/')}/{SHARED_SUBDIR}")
         found = sc.getCheckpointDir()
     return found.rstrip("/")
+
+
+class Workspace:
+    """Tables that one run of a job writes to shared storage, reads again and may delete.
+
+    Reading a written table cuts the lineage: after an executor is lost, work
+    restarts from storage.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.path = spark, f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+        self._written: set[str] = set()
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a new table ``name`` of this run and read it back."""
+        df.write.parquet(f"{self.path}/{name}")
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Delete a table written by ``stored``. Nothing may read from it any more."""
+        self._written.remove(name)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
