@@ -91,6 +91,12 @@ def rating_core(spark: SparkSession, data_dir: str, min_partners: int = dense_co
     return work.stored(dense_core.rating_core(spark, ratings, min_partners), "core_ratings")
 
 
+def book_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one row per real book, merging the spellings of its code, and read the table back."""
+    merged = stats.book_master(ratings_table(spark, data_dir), catalog_table(spark, data_dir))
+    return Workspace(spark, "books").stored(merged, "book_master")
+
+
 def run_rankings(spark: SparkSession, data_dir: str, out_dir: str, tables_dir: str | None = None) -> None:
     """Write per-book statistics and the two rankings under ``out_dir``.
 

@@ -217,3 +217,15 @@ def test_later_landings_append_new_files_with_new_ids(spark, scratch_dir):
         ("ratings_2026-02-02_1.csv", 1), ("ratings_2026-02-02_1.csv", 2),
     ]
     assert len({r.line_id for r in rows}) == 4
+
+
+def test_book_codes_have_one_spelling(spark):
+    from shelfwise.functions.isbn import book_code, is_isbn13
+
+    codes = {
+        "034545104X": ("9780345451040", True), "0-345-45104-x": ("9780345451040", True), "9780345451040": ("9780345451040", True),
+        "0345451040": ("0345451040", False), "9780345451041": ("9780345451041", False), "B00-a1 ": ("B00A1", False),
+        "9990345451040": ("9990345451040", False), "é": ("", False), "0X45451040": ("0X45451040", False),
+    }
+    rows = spark.createDataFrame([(c,) for c in codes], "isbn string").select("isbn", book_code(F.col("isbn")).alias("code"))
+    assert {r.isbn: (r.code, r.valid) for r in rows.withColumn("valid", is_isbn13(F.col("code"))).collect()} == codes
