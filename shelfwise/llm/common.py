@@ -29,29 +29,37 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def whole_rows(table: DataFrame) -> DataFrame:
+    """``row``, all columns of ``table`` in one, and ``row_key``, a hash of its id and text.
+
+    Helper columns beside ``row`` cannot clash with the table's own, which ``select("row.*")`` gives back.
+    """
+    return table.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+
+
 def fold(key: Column, folds: int) -> Column:
     """Fold number of a row, from the CRC-32 of its key written as text; null for a null key."""
     return F.crc32(key.cast("string").cast("binary")) % F.lit(folds)
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, max_per_class: int, holdout: Column | None = None
+    docs: DataFrame, labels: DataFrame, label: str, max_per_class: int, holdout: Column | None = None, max_chars: int = 200_000
 ) -> pd.DataFrame:
     """``text`` and ``label`` (0 or 1) of at most ``max_per_class`` documents of each class.
 
     The documents are those with the smallest hashed ids, so the sample is the
     same however the tables are partitioned. ``holdout`` marks rows never to
-    learn from. Rows without id, text or label are left out; a document with
-    several label rows counts once.
+    learn from. Rows without id, text or label are left out, and so are texts of
+    more than ``max_chars`` characters. An id with several rows or labels counts once.
     """
     marks = labels.select(F.col("doc_id"), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     if holdout is not None:
         marks = marks.where(~holdout)
     marks = marks.dropDuplicates(["doc_id"]).withColumn("deal", F.xxhash64("doc_id"))
     chosen = [marks.where(F.col("label") == c).orderBy("deal", "doc_id").limit(max_per_class) for c in (0, 1)]
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    texts = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
     picked = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    return picked.select("doc_id", "text", "label").toPandas().sort_values(["doc_id", "text"]).reset_index(drop=True)
+    return picked.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label")).toPandas().sort_values(["doc_id", "text"]).reset_index(drop=True)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import read_table, shingle_hashes, spaced_words, stored
+from shelfwise.llm.common import count_words, read_table, shingle_hashes, spaced_words, stored, whole_rows
 from shelfwise.operators.broadcast import broadcast_if_small
 
 SHINGLE = 5
@@ -100,11 +100,18 @@ def contained_items(spark: SparkSession, docs: DataFrame, items: DataFrame, thre
     return reduce(DataFrame.unionByName, _short_items(keyed, items), checked.where(F.col("containment") >= threshold)).distinct()
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that hold none of ``items``, columns unchanged."""
-    found = contained_items(spark, docs, items, threshold).select("row_key").distinct()
+def drop_contaminated(
+    spark: SparkSession, docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, least_words: int = SHINGLE
+) -> DataFrame:
+    """The rows of ``docs`` that hold none of ``items``, columns unchanged.
+
+    Items of fewer than ``least_words`` words, such as "Yes", stand in many
+    texts by chance and condemn none.
+    """
+    telling = items.where(count_words(spaced_words(F.col("text"))) >= least_words)
+    found = contained_items(spark, docs, telling, threshold).select("row_key").distinct()
     found = broadcast_if_small(stored(spark, found, "contaminated"))
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(found, "row_key", "left_anti").select(*docs.columns)
+    return whole_rows(docs).join(found, "row_key", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

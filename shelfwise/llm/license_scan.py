@@ -5,6 +5,10 @@ it stands in a template. A notice shows as many hits on one diagonal (text
 position minus template position). Diagonals next to each other are merged, so
 an inserted or missing word does not split a notice, and a merged span counts if
 it covers enough of the template.
+
+Licences often differ in one word only. Each span is therefore verified word by
+word: template words in their place count for it, missing and inserted ones
+against it. Of spans that overlap, only the best stays.
 """
 
 from __future__ import annotations
@@ -39,6 +43,9 @@ TEMPLATES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
 ]
 
@@ -52,27 +59,44 @@ def template_runs(spark: SparkSession, templates: list[tuple[str, str]]) -> Data
 
 
 def notice_spans(texts: DataFrame, runs: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """Spans of ``texts`` (``row_key``, ``spaced``) that hold a template: ``label``, ``first`` word and ``share`` covered."""
+    """Spans of ``texts`` (``row_key``, ``spaced``) that hold a template: ``label``, ``first`` and ``last`` word and ``share`` covered."""
     words = texts.select("row_key", F.split("spaced", " ").alias("words"))
-    # One bit for each run of a template, in one mask for every 64 runs; the shift takes the place modulo 64.
     hits = (
         words.select("row_key", F.posexplode_outer(shingle_hashes(F.col("words"), RUN)).alias("at", "hash"))
         .join(F.broadcast(runs), "hash")
-        .groupBy("row_key", "template", "label", "n_runs", (F.col("at") - F.col("place")).alias("diagonal"), F.expr("place div 64").alias("mask"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("held"))
+        .groupBy("row_key", "template", "label", "n_runs", (F.col("at") - F.col("place")).alias("diagonal"))
+        .agg(F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last"))
     )
     in_order = Window.partitionBy("row_key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > DRIFT, F.lit(True))
+    # The places of a span are at most those of its template.
     merged = (
         hits.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(in_order))
-        .groupBy("row_key", "template", "label", "n_runs", "span", "mask")
-        .agg(F.min("diagonal").alias("first"), F.bit_count(F.bit_or("held")).alias("n_held"))
         .groupBy("row_key", "template", "label", "n_runs", "span")
-        .agg(F.min("first").alias("first"), F.sum("n_held").alias("n_held"))
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+            (F.max("diagonal") - F.min("diagonal")).alias("inserted"),
+            F.min("first").alias("first"),
+            (F.max("last") + RUN - 1).alias("last"),
+        )
     )
-    share = F.col("n_held") / F.col("n_runs")
-    return merged.select("row_key", "label", "first", share.alias("share")).where(F.col("share") >= coverage)
+    in_place = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + RUN - 1)))))
+    missing = F.col("n_runs") + RUN - 1 - in_place
+    found = merged.select(
+        "row_key",
+        "label",
+        "first",
+        "last",
+        (F.size("places") / F.col("n_runs")).alias("share"),
+        F.struct((in_place - missing - F.col("inserted")).alias("fit"), -F.col("template")).alias("fit"),
+    ).where(F.col("share") >= coverage)
+    earlier = Window.partitionBy("row_key").orderBy("first", "last", "fit").rowsBetween(Window.unboundedPreceding, -1)
+    clear = F.coalesce(F.col("first") > F.max("last").over(earlier), F.lit(True))
+    up_to = Window.partitionBy("row_key").orderBy("first", "last", "fit").rowsBetween(Window.unboundedPreceding, 0)
+    overlapping = found.withColumn("clear", clear.cast("int")).withColumn("place", F.sum("clear").over(up_to))
+    best = overlapping.groupBy("row_key", "place").agg(F.max_by(F.struct("label", "first", "last", "share"), "fit").alias("best"))
+    return best.select("row_key", "best.*")
 
 
 def scan_licenses(spark: SparkSession, docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:

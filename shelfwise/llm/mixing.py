@@ -10,10 +10,13 @@ totals, one small sum over all documents.
 
 from __future__ import annotations
 
+import warnings
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import read_table, spaced_words, stored
+from shelfwise.llm.common import read_table, spaced_words, stored, whole_rows
 from shelfwise.operators.broadcast import broadcast_if_small
 
 #: Target token shares by language; those of other domains stay as they are.
@@ -52,6 +55,32 @@ def domain_shares(docs: DataFrame, words: DataFrame, unknown: list[float]) -> Da
     )
 
 
+def calibration(shares: DataFrame, domains: list[str]) -> np.ndarray:
+    """Matrix that turns mean shares into true ones, learned from ``shares`` of texts whose ``doc_id`` is their domain.
+
+    Words that several domains use pull every document towards all domains.
+    Row i of the mixing matrix holds the shares that pure texts of domain i get; its inverse takes the pull back.
+    A domain without texts, or domains that words do not tell apart, stay as they are.
+    """
+    weight = F.col("n_rows") * F.col("n_words")
+    means = [(F.sum(weight * F.col(f"s{i}")) / F.sum(weight)).alias(f"s{i}") for i in range(len(domains))]
+    mixed = np.eye(len(domains))
+    for row in shares.where(F.col("n_words") > 0).groupBy("doc_id").agg(*means).collect():
+        if row.doc_id in domains:
+            mixed[domains.index(row.doc_id)] = [row[f"s{i}"] for i in range(len(domains))]
+    return np.linalg.inv(mixed) if np.linalg.cond(mixed) < 100 else np.eye(len(domains))
+
+
+def calibrated(shares: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """``shares`` times ``matrix``, cut at 0 and scaled to a sum of 1."""
+    names = [f"s{i}" for i in range(len(matrix))]
+    turned = [sum((F.col(s) * float(w) for s, w in zip(names, column, strict=True)), F.lit(0.0)) for column in matrix.T]
+    cut = shares.withColumn("turned", F.array(*[F.greatest(t, F.lit(0.0)) for t in turned]))
+    total = F.aggregate("turned", F.lit(0.0), lambda a, b: a + b)
+    scaled = {s: F.get("turned", F.lit(i)) / total for i, s in enumerate(names)}
+    return cut.withColumns(scaled).drop("turned")
+
+
 def _rate(steps: list[list[float]], shares: list[Column], least: float) -> Column:
     """A document's rate after all ``steps``: from 1, each takes off the step's weight of its domains."""
     if not steps:
@@ -75,13 +104,15 @@ def document_rates(
     The fit lets the rated words of each domain come to its target share of all
     words. With a ``least_rate`` above 0 the total grows as far as no domain has
     to shrink. Documents without a known word (null and empty ones too) belong
-    to all domains in the targets' proportion.
+    to all domains in the targets' proportion. Warns if the targets are out of
+    reach, for example where no document belongs to a domain.
     """
     targets = targets or TARGETS
     domains = sorted(targets)
     goal = [targets[d] / sum(targets.values()) for d in domains]
     words = word_posteriors(spark, labelled, domains)
-    table = stored(spark, domain_shares(docs, words, goal), "shares")
+    pure = domain_shares(labelled.select(F.col("domain").alias("doc_id"), "text"), words, goal)
+    table = stored(spark, calibrated(domain_shares(docs, words, goal), calibration(pure, domains)), "shares")
     columns = [F.col(f"s{i}") for i in range(len(domains))]
     steps: list[list[float]] = []
     have = wanted = None
@@ -96,6 +127,8 @@ def document_rates(
         if max(abs(t - w) / max(w, 1e-9) for t, w in zip(totals, wanted, strict=True)) <= tolerance or max(have) <= 1e-9:
             break
         steps.append(off)
+    else:
+        warnings.warn(f"after {max_steps} steps the domains' words are {totals} instead of {wanted}", stacklevel=2)
     by_domain = F.map_from_arrays(F.array(*map(F.lit, domains)), F.array(*columns))
     return table.select("row_key", "doc_id", "n_words", by_domain.alias("shares"), _rate(steps, columns, least_rate).alias("rate"))
 
@@ -118,13 +151,17 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, max_documents: int =
 
 
 def mix(spark: SparkSession, docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` with every row once or more often, so that languages come to their targets; columns unchanged."""
+    """``docs`` with every row once or more often, so that languages come to their targets; columns unchanged.
+
+    Null and empty texts stay once or are repeated like an average document; equal rows get equal numbers of
+    copies. An empty table stays empty.
+    """
     rates = document_rates(spark, docs, labelled_documents(docs, labels), targets, least_rate=1.0)
     more = rates.select("row_key", copies(F.col("rate"), F.col("row_key")).alias("copies")).where("copies > 1")
     more = broadcast_if_small(stored(spark, more, "copies"))
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(more, "row_key", "left")
+    keyed = whole_rows(docs).join(more, "row_key", "left")
     repeat = F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1))))
-    return keyed.select(*docs.columns, repeat.alias("copy_of_row")).select(*docs.columns)
+    return keyed.select("row", repeat.alias("copy_of_row")).select("row.*")
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import read_table, stored
+from shelfwise.llm.common import read_table, stored, whole_rows
 from shelfwise.llm.components import connected_components
 
 #: Generator polynomial of the binary Golay code of length 23.
@@ -177,8 +177,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, shingle: int = 3, max
     groups = fingerprint_groups(spark, prints, max_distance)
     kept = first.join(groups, "print").groupBy("root").agg(F.min("first").alias("first")).select("first.row_key")
     repeats = Window.partitionBy("row_key").orderBy("row_key")
-    rows = docs.withColumn("row_key", key).join(kept, "row_key", "left_semi").withColumn("repeat", F.row_number().over(repeats))
-    return rows.where("repeat = 1").select(*docs.columns)
+    rows = whole_rows(docs).join(kept, "row_key", "left_semi").withColumn("repeat", F.row_number().over(repeats))
+    return rows.where("repeat = 1").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

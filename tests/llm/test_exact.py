@@ -218,3 +218,56 @@ def test_fold_is_the_checksum_of_the_id(spark):
 
     rows = spark.range(50).select("id", fold(F.col("id"), 5).alias("fold")).collect()
     assert all(r.fold == zlib.crc32(str(r.id).encode()) % 5 for r in rows)
+
+
+def test_each_notice_gets_its_own_label_only(spark):
+    texts = list(enumerate(f"Words before. {text}. Words after, in a row" for _, text in license_scan.TEMPLATES))
+    found = {r.doc_id: r for r in license_scan.scan_licenses(spark, spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for i, (label, _) in enumerate(license_scan.TEMPLATES):
+        assert set(found[i].labels.split(",")) == {label, *filter(None, found[i].base_labels.split(","))}
+    plain = [(1, "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+             (2, "MIT: Released under the MIT License. Licensed under the Apache License, Version 2.0.")]
+    rows = license_scan.scan_licenses(spark, spark.createDataFrame(plain, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {1: "gpl", 2: "apache,mit"}
+
+
+def test_stages_give_back_columns_named_like_their_own(spark):
+    names = ["row_key", "copies", "repeat", "copy_of_row", "row", "lang"]
+    rows = [(i, f"the {i} word and {i * 7} of text {i % 5} here " * (i + 1), *(f"{n}{i}" for n in names)) for i in range(12)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    items = spark.createDataFrame([(1, "the 3 word and 21 of text 3 here"), (2, "word")], "item_id long, text string")
+    labels = spark.createDataFrame([(i,) for i in range(12)], "doc_id long")
+    targets = {"lang1": 0.5, "lang2": 0.5}
+    for out in (simhash.keep_one_of_each(spark, docs), decontaminate.drop_contaminated(spark, docs, items), mixing.mix(spark, docs, labels, targets)):
+        assert out.columns == docs.columns
+        kept = {tuple(r) for r in out.collect()}
+        assert kept and kept <= set(rows)
+    assert {r.doc_id for r in decontaminate.drop_contaminated(spark, docs, items).collect()} == set(range(12)) - {3}
+
+
+def test_rates_reach_the_targets_by_true_domain(spark):
+    rng = random.Random(7)
+    common = [f"c{i}" for i in range(30)]
+    own = {d: [f"{d}{i}" for i in range(60)] for d in ("en", "de", "fr")}
+    rows = []
+    for i in range(600):
+        domain = rng.choices(["en", "de", "fr"], [6, 3, 1])[0]
+        rows.append((i, " ".join(rng.choices(own[domain] + common, k=rng.randint(20, 80))), domain))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    goal = {"en": 0.5, "de": 0.2, "fr": 0.3}
+    rates = mixing.document_rates(spark, docs, docs.where("doc_id < 200"), goal).collect()
+    totals = Counter()
+    for r in rates:
+        totals[rows[r.doc_id][2]] += r.rate * r.n_words
+    assert all(abs(totals[d] / totals.total() - share) < 0.02 for d, share in goal.items())
+    with pytest.warns(UserWarning, match="instead of"):
+        mixing.document_rates(spark, docs.where("domain = 'en'"), docs.where("doc_id < 200"), {"en": 0.5, "fr": 0.5})
+
+
+def test_repeated_rows_add_one_to_a_labelled_sample(spark):
+    from shelfwise.llm.common import labelled_sample
+
+    docs = spark.createDataFrame([(1, "a")] * 500 + [(2, "b"), (3, None), (4, "x" * 300_000), (None, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, 0), (4, 0), (None, 1)], "doc_id long, toxic int")
+    sample = labelled_sample(docs, labels, "toxic", 10)
+    assert sample[["doc_id", "text", "label"]].values.tolist() == [[1, "a", 1], [2, "b", 0]]
