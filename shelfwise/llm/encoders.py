@@ -16,8 +16,9 @@ import re
 import numpy as np
 import regex
 
-#: Words, and parts of words, remembered per worker. The first ones seen stay, as frequent ones are among them.
-MEMORY = 700_000
+#: Words and parts of words remembered per worker, about 200 bytes each. The first ones seen stay, as frequent ones are among them.
+WORD_MEMORY = 450_000
+PART_MEMORY = 150_000
 WORDS_AT_ONCE = 2000
 
 
@@ -86,7 +87,7 @@ class WordwiseEncoder:
             starts = [i for i, p in enumerate(parts) if p[0] == " "]
             for word, start, stop in zip(some, starts, [*starts[1:], len(parts)], strict=True):
                 self.known[word] = found[start] if stop - start == 1 else b"".join(found[start:stop])
-            if len(self.parts) > MEMORY:
+            if len(self.parts) > PART_MEMORY:
                 for part in new:
                     del self.parts[part]
 
@@ -99,7 +100,7 @@ class WordwiseEncoder:
         for words, f, at in zip(texts, found, gaps, strict=True):
             for i in at:
                 f[i] = self.known[words[i]]
-        if len(self.known) > MEMORY:
+        if len(self.known) > WORD_MEMORY:
             for word in new:
                 del self.known[word]
         return list(map(b"".join, found))

@@ -94,7 +94,8 @@ def test_skipping_over_long_lists_loses_no_document(monkeypatch):
 
 @pytest.mark.parametrize("kind,name", [(encoders.UnspacedEncoder, "word_bpe_49k"), (encoders.SpacedEncoder, "byte_bpe_50k")])
 def test_wordwise_ids_equal_the_tokenizer(kind, name, monkeypatch):
-    monkeypatch.setattr(encoders, "MEMORY", 40)
+    monkeypatch.setattr(encoders, "WORD_MEMORY", 40)
+    monkeypatch.setattr(encoders, "PART_MEMORY", 40)
     parts = ["a", "B", "é", "É", " ", "  ", "\n", "\n\n", "\x1c", "\x85", "\xa0", "İ", "Σ", "'s", "'S", "'", "9", "12", "½", "-", "!?"]
     parts += ["<|endoftext|>", "<|startoftext|>", "<|", " ", "中", "\xad", "ß", "Ǆ", "\x00", "\x01", "\t", "\r", "ﬁ", "K", "I'LL", "word"]
     rng = random.Random(2)
