@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import dense_core, ranking, similarity, sketches, stats
+from shelfwise.operators import dense_core, mistyped, ranking, similarity, sketches, standings, stats, titles
 from shelfwise.plans.ingest import catalog_table, ratings_table, stored, stored_catalog, stored_ratings
 from shelfwise.session import Workspace
 
@@ -97,6 +97,26 @@ def book_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, "books").stored(merged, "book_master")
 
 
+def book_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank and percentile of every rated book, by number of ratings and by mean rating."""
+    rated = Workspace(spark, "standings").stored(stats.item_rating_stats(ratings_table(spark, data_dir)), "item_rating_stats")
+    return standings.book_standings(rated)
+
+
+def title_when_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with its book's title when the rating landed, and today's."""
+    columns = ["file_name", "line_no", "user_id", "isbn", "rating", "landed_at"]
+    rated = Workspace(spark, "titles").stored(ratings_table(spark, data_dir).select(*columns), "ratings")
+    return titles.title_when_rated(rated, catalog_table(spark, data_dir))
+
+
+def mistyped_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog codes one typing error away from the rated codes that the catalog lacks."""
+    columns = ["file_name", "line_no", "isbn", "item_id", "title", "landed_at"]
+    listed = Workspace(spark, "mistyped").stored(catalog_table(spark, data_dir).select(*columns), "catalog")
+    return mistyped.mistyped_isbns(ratings_table(spark, data_dir), listed)
+
+
 def run_rankings(spark: SparkSession, data_dir: str, out_dir: str, tables_dir: str | None = None) -> None:
     """Write per-book statistics and the two rankings under ``out_dir``.
 
