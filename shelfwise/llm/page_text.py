@@ -3,8 +3,9 @@
 A page is read as a tree of elements. Every menu, panel or other part that may
 belong to the site rather than to the page gets a hash of its whole subtree.
 Spark counts on how many different pages of the host each subtree occurs; those
-that recur are deleted. What remains of the article (or of the body, where a
-page marks no article) is the text. Parts that their markup names as menus,
+that recur are deleted. The main part is then chosen by its share of the text
+that is left: the page's articles, else its main element, else all of it. A
+headline above the articles stays. Parts that their markup names as menus,
 adverts, forms and the like go even where they occur once.
 """
 
@@ -38,13 +39,20 @@ BLOCKS = frozenset(
 #: Elements inside an article that hold its own words; other parts there may be panels of the site.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr tbody thead tfoot figcaption summary".split())
 SITE_PARTS = frozenset("nav aside footer form dialog head".split())
-#: Words in a class, id or role that name a part of the site, a notice, an advert or reader comments.
+#: Words that name a part of the site, a notice, an advert or reader comments in a class, id or role.
 SITE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer menu navbar navigation newsletter notice popup promo promoted related "
+    "contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice popup promo promoted related "
     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-PARSED = "blocks array<string>, body long, parts array<struct<hash: long, first: int, last: int>>"
+#: Words that may stand beside them, as in main-menu; with any other word, as in share-price, the name says nothing.
+PLACE_WORDS = frozenset(
+    "area article bar block bottom box buttons container content entry form global group inner item items left links list main "
+    "outer page post posts primary right secondary section site slot thread top unit user wrap wrapper".split()
+)
+#: Least share of a page's remaining text that its articles or its main element must hold to be the main part.
+MAIN_SHARE = 0.5
+PARSED = "blocks array<struct<text: string, scope: int, headline: boolean>>, body long, parts array<struct<hash: long, first: int, last: int>>"
 
 
 @dataclass
@@ -56,12 +64,16 @@ class _Element:
     digest: xxhash.xxh64 = field(default_factory=xxhash.xxh64)
 
 
-def _names_site_part(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in SITE_PARTS or (tag == "header" and not in_article):
+def _names_site_part(tag: str, attributes: str, in_main: bool) -> bool:
+    if tag in SITE_PARTS or (tag == "header" and not in_main):
         return True
     for _, a, b, c, hidden in MARKS.findall(attributes):
-        if hidden or not SITE_WORDS.isdisjoint(TOKEN.findall((a or b or c).lower())):
+        if hidden:
             return True
+        for name in (a or b or c).lower().split():
+            words = set(TOKEN.findall(name))
+            if words & SITE_WORDS and words <= SITE_WORDS | PLACE_WORDS:
+                return True
     return False
 
 
@@ -69,7 +81,7 @@ class PageReader:
     """Blocks of text of one page, and the parts that may belong to its site."""
 
     def __init__(self, page: str):
-        self.blocks: list[tuple[str, int]] = []
+        self.blocks: list[tuple[str, int, bool]] = []
         self.parts: list[tuple[int, int, int]] = []
         self.text: list[str] = []
         self.stack: list[_Element] = []
@@ -106,7 +118,8 @@ class PageReader:
         self.text = []
         top = self.stack[-1] if self.stack else None
         if block and not (top and top.site):
-            self.blocks.append((block, 2 if top and top.article else 1 if self.open.get("main") else 0))
+            headline = bool(self.open.get("h1") or self.open.get("h2"))
+            self.blocks.append((block, 2 if top and top.article else 1 if self.open.get("main") else 0, headline))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -124,7 +137,7 @@ class PageReader:
         above = self.stack[-1] if self.stack else None
         article = bool(above and above.article) or tag == "article"
         site = bool(above and above.site) or (bool(attributes) or tag in SITE_PARTS or tag == "header") and _names_site_part(
-            tag, attributes, article
+            tag, attributes, article or bool(self.open.get("main"))
         )
         self.stack.append(_Element(tag, len(self.blocks), site, article))
         self.open[tag] = self.open.get(tag, 0) + 1
@@ -161,19 +174,27 @@ class PageReader:
         return element.tag
 
 
-def read_page(page: str | None) -> tuple[list[str], int, list[dict]]:
-    """Text blocks of the page's main scope, a hash of them, and the parts with the range of blocks each holds."""
+def read_page(page: str | None) -> tuple[list[tuple[str, int, bool]], int, list[dict]]:
+    """Text blocks of the page, a hash of those of its innermost scope, and the parts with the range of blocks each holds."""
     reader = PageReader(page or "")
-    scope = max((s for _, s in reader.blocks), default=0)
-    place, blocks = [0], []
-    for block, s in reader.blocks:
-        if s == scope:
-            blocks.append(block)
-        place.append(len(blocks))
+    scope = max((s for _, s, _ in reader.blocks), default=0)
+    body = "\n".join(text for text, s, _ in reader.blocks if s == scope)
     # A part may stand in several places; those without blocks count as one.
-    parts = dict.fromkeys((h, place[a], place[b]) if place[a] < place[b] else (h, 0, 0) for h, a, b in reader.parts)
+    parts = dict.fromkeys((h, a, b) if a < b else (h, 0, 0) for h, a, b in reader.parts)
     listed = [{"hash": h, "first": first, "last": last} for h, first, last in parts]
-    return blocks, xxhash.xxh64_intdigest("\n".join(blocks)) - (1 << 63), listed
+    return reader.blocks, xxhash.xxh64_intdigest(body) - (1 << 63), listed
+
+
+def main_part(blocks: Column) -> Column:
+    """Texts of the blocks in the main part of a page, from the ``blocks`` that are left of it."""
+    size = lambda scope: F.aggregate(
+        blocks, F.lit(0), lambda total, b: total + F.when(b["scope"] >= scope, F.length(b["text"])).otherwise(0)
+    )
+    holds = lambda scope: (size(scope) > 0) & (size(scope) >= MAIN_SHARE * size(0))
+    scope = F.when(holds(2), 2).when(holds(1), 1).otherwise(0)
+    start = F.array_position(F.transform(blocks, lambda b: b["scope"] >= scope), True)
+    kept = F.filter(blocks, lambda b, i: (b["scope"] >= scope) | b["headline"] & (i < start))
+    return F.transform(kept, lambda b: b["text"])
 
 
 def _parsed(page: Column) -> Column:
@@ -216,8 +237,9 @@ def main_text(spark: SparkSession, pages: DataFrame, min_pages: int = 5) -> Data
     )
     joined = read.join(broadcast_if_small(stored(spark, deleted, "deleted")), "row_key", "left")
     inside = lambda i: F.exists(F.coalesce("gone", F.array()), lambda r: (i >= r["first"]) & (i < r["last"]))
-    text = F.array_join(F.filter("page.blocks", lambda b, i: ~inside(i)), "\n")
-    out = joined.select("page_id", "url", text.alias("text"), F.coalesce("n_templates", F.lit(0)).alias("n_templates"))
+    left = joined.withColumn("left", F.filter("page.blocks", lambda b, i: ~inside(i)))
+    text = F.array_join(main_part(F.col("left")), "\n")
+    out = left.select("page_id", "url", text.alias("text"), F.coalesce("n_templates", F.lit(0)).alias("n_templates"))
     return out.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_templates")
 
 

@@ -1,8 +1,10 @@
 """URL filter: host and path rules, and a character language-model ratio for the rest.
 
-URLs whose host holds a word known from spam are examples of rejected URLs, all
-others of accepted ones. Rules only override verdicts: they often stand for a
-whole country or language, whose endings say nothing about other URLs. One
+The models learn from example URLs that the caller accepted or rejected. Without
+such a table, URLs whose host has a word known from spam are the rejected
+examples and all others the accepted ones. Rules only override verdicts: they
+often stand for a whole country or language, whose endings say nothing about
+other URLs. One
 Markov model of characters is counted for each side. A character's probability
 given its last characters is mixed with those given fewer of them, so rare
 contexts fall back smoothly. The mean log ratio per character is compared with a
@@ -11,8 +13,6 @@ threshold taken from the accepted examples, or with 0 where that is lower.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from shelfwise.operators.broadcast import broadcast_if_small
 
 #: (verdict, host and path). A rule fits its host and all subdomains where the path starts with the rule's.
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+#: Whole words of a host, between characters that are no letters.
 SPAM_WORDS = ("bets", "casino", "loans", "pills", "spam", "xxx")
 #: Characters of context at most.
 ORDER = 4
@@ -73,20 +74,29 @@ def character_ratios(spark: SparkSession, texts: DataFrame) -> DataFrame:
     return table.select("gram", F.log(F.col("p_r") / F.col("p_a")).alias("ratio"))
 
 
+def has_word(host: Column, words: tuple[str, ...]) -> Column:
+    """True where one of ``words`` stands in ``host`` as a whole word, so ``bets`` is not found in ``alphabets``."""
+    parts = F.split(host, "[^a-z]+")
+    return F.arrays_overlap(parts, F.array(*[F.lit(w) for w in words])) if words else F.lit(False)
+
+
 def filter_urls(
     spark: SparkSession,
     pages: DataFrame,
     rules: list[tuple[str, str]] | None = None,
     spam_words: tuple[str, ...] = SPAM_WORDS,
     holdout: Column | None = None,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every row of ``pages``.
 
-    ``score`` is the mean log ratio per character less the threshold; where it is
-    positive, the URL is blocked. A rule overrides it. Without accepted or
-    without rejected examples no URL is blocked by its score. ``holdout`` marks
-    rows that are judged but never learnt from. A null or broken url has an empty
-    host and path and is judged as the empty text.
+    ``examples`` (``url``, ``accepted`` true or false) are what the models learn
+    from. Without it they learn from ``pages``, judged by ``spam_words``, leaving
+    out the rows that ``holdout`` marks. ``score`` is the mean log ratio per
+    character less the threshold; where it is positive, the URL is blocked. A
+    rule overrides it. Without accepted or without rejected examples no URL is
+    blocked by its score. A null or broken url has an empty host and path and is
+    judged as the empty text; examples with a null in either column are left out.
     """
     rules = rules or RULES
     host, path = url_parts(F.col("url"))
@@ -99,11 +109,15 @@ def filter_urls(
             "text": F.concat("host", "path"),
         }
     )
-    spam = reduce(lambda a, b: a | b, [F.contains("host", F.lit(w)) for w in spam_words], F.lit(False))
-    accepted, rejected = F.col("learnt") & ~spam, F.col("learnt") & spam
-    examples = ruled.groupBy("text").agg(
-        F.coalesce(F.sum(accepted.cast("long")), F.lit(0)).alias("accepted"),
-        F.coalesce(F.sum(rejected.cast("long")), F.lit(0)).alias("rejected"),
+    if examples is None:
+        spam = has_word(F.col("host"), spam_words)
+        marked = ruled.select("text", (F.col("learnt") & ~spam).alias("good"), (F.col("learnt") & spam).alias("bad"))
+    else:
+        given = examples.where(F.col("url").isNotNull() & F.col("accepted").isNotNull())
+        given = given.select(F.concat(host, path).alias("text"), F.col("accepted").alias("good"), (~F.col("accepted")).alias("bad"))
+        marked = given.unionByName(ruled.select("text", F.lit(False).alias("good"), F.lit(False).alias("bad")))
+    examples = marked.groupBy("text").agg(
+        F.sum(F.col("good").cast("long")).alias("accepted"), F.sum(F.col("bad").cast("long")).alias("rejected")
     )
     texts = stored(spark, examples, "urls")
     ratios = broadcast_if_small(character_ratios(spark, texts))

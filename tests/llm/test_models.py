@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,27 @@ def test_urls_without_a_rule_are_blocked_only_on_spam_hosts(spark, data_root):
         assert spam.count("block") >= 0.98 * len(spam)
 
 
+def test_urls_are_judged_by_given_examples(spark, data_root):
+    rng = random.Random(8)
+    # Made up: what tells the two kinds apart is the form of their paths, not a listed word.
+    word = lambda: "".join(rng.choice("aeiou") + rng.choice("lmnrst") for _ in range(3))
+    good = lambda: f"https://{word()}.example/{word()}/{word()}-{word()}"
+    bad = lambda: f"https://{word()}.example/{rng.randrange(10**9)}/win{rng.randrange(10**5)}"
+    examples = spark.createDataFrame([(f(), f is good) for f in (good, bad) for _ in range(300)] + [(None, True), (good(), None)], "url string, accepted boolean")
+    held_out = [(n, good() if n % 2 else bad()) for n in range(200)]
+    judged = url_filter.filter_urls(spark, spark.createDataFrame(held_out, "page_id int, url string"), examples=examples).collect()
+    right = sum((r.verdict == "allow") == bool(r.page_id % 2) for r in judged)
+    assert len(judged) == 200 and right >= 190
+
+
+def test_a_listed_word_inside_another_is_no_sign_of_spam(spark, data_root):
+    pages = read_table(spark, f"{data_root}/sf0.1", "pages").select("page_id", "url")
+    more = ["https://alphabets.example.com/en/1", "https://tibets-history.example.com/en/2", "https://best-bets.example.com/en/3"]
+    more = spark.createDataFrame([(-n, url) for n, url in enumerate(more, 1)], "page_id long, url string")
+    found = url_filter.filter_urls(spark, pages.unionByName(more)).where("page_id < 0").collect()
+    assert {r.page_id: r.verdict for r in found} == {-1: "allow", -2: "allow", -3: "block"}
+
+
 def test_toxic_sentence_is_located():
     insult, plain = "You utter nitwit.", "The weather is mild."  # made up for the test
     texts = [" ".join([plain] * 5 + [insult] * (i % 2) + [f"Number {i} is here."]) for i in range(60)]
