@@ -52,7 +52,9 @@ PLACE_WORDS = frozenset(
 )
 #: Least share of a page's remaining text that its articles or its main element must hold to be the main part.
 MAIN_SHARE = 0.5
-PARSED = "blocks array<struct<text: string, scope: int, headline: boolean>>, body long, parts array<struct<hash: long, first: int, last: int>>"
+#: Where a block lies. A headline above a more inner block goes with whatever part is chosen.
+BODY, MAIN, ARTICLE, HEADLINE = range(4)
+PARSED = "blocks array<string>, scopes array<int>, body long, parts array<struct<hash: long, first: int, last: int>>"
 
 
 @dataclass
@@ -119,7 +121,7 @@ class PageReader:
         top = self.stack[-1] if self.stack else None
         if block and not (top and top.site):
             headline = bool(self.open.get("h1") or self.open.get("h2"))
-            self.blocks.append((block, 2 if top and top.article else 1 if self.open.get("main") else 0, headline))
+            self.blocks.append((block, ARTICLE if top and top.article else MAIN if self.open.get("main") else BODY, headline))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -174,34 +176,28 @@ class PageReader:
         return element.tag
 
 
-def read_page(page: str | None) -> tuple[list[tuple[str, int, bool]], int, list[dict]]:
-    """Text blocks of the page, a hash of those of its innermost scope, and the parts with the range of blocks each holds."""
+def read_page(page: str | None) -> tuple[list[str], list[int], int, list[dict]]:
+    """Text blocks of the page, where each lies, a hash of the innermost ones, and the parts with the range of blocks each holds."""
     reader = PageReader(page or "")
-    scope = max((s for _, s, _ in reader.blocks), default=0)
-    body = "\n".join(text for text, s, _ in reader.blocks if s == scope)
+    blocks, scopes = [text for text, _, _ in reader.blocks], [scope for _, scope, _ in reader.blocks]
+    innermost = max(scopes, default=BODY)
+    body = "\n".join(text for text, scope in zip(blocks, scopes) if scope == innermost)
+    inner = BODY
+    for i in reversed(range(len(blocks))):
+        inner = max(inner, scopes[i])
+        if reader.blocks[i][2] and scopes[i] < inner:
+            scopes[i] = HEADLINE
     # A part may stand in several places; those without blocks count as one.
     parts = dict.fromkeys((h, a, b) if a < b else (h, 0, 0) for h, a, b in reader.parts)
     listed = [{"hash": h, "first": first, "last": last} for h, first, last in parts]
-    return reader.blocks, xxhash.xxh64_intdigest(body) - (1 << 63), listed
-
-
-def main_part(blocks: Column) -> Column:
-    """Texts of the blocks in the main part of a page, from the ``blocks`` that are left of it."""
-    size = lambda scope: F.aggregate(
-        blocks, F.lit(0), lambda total, b: total + F.when(b["scope"] >= scope, F.length(b["text"])).otherwise(0)
-    )
-    holds = lambda scope: (size(scope) > 0) & (size(scope) >= MAIN_SHARE * size(0))
-    scope = F.when(holds(2), 2).when(holds(1), 1).otherwise(0)
-    start = F.array_position(F.transform(blocks, lambda b: b["scope"] >= scope), True)
-    kept = F.filter(blocks, lambda b, i: (b["scope"] >= scope) | b["headline"] & (i < start))
-    return F.transform(kept, lambda b: b["text"])
+    return blocks, scopes, xxhash.xxh64_intdigest(body) - (1 << 63), listed
 
 
 def _parsed(page: Column) -> Column:
     @F.pandas_udf(PARSED)
     def parse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([read_page(p) for p in batch], columns=["blocks", "body", "parts"])
+            yield pd.DataFrame([read_page(p) for p in batch], columns=["blocks", "scopes", "body", "parts"])
 
     return parse(page)
 
@@ -237,9 +233,11 @@ def main_text(spark: SparkSession, pages: DataFrame, min_pages: int = 5) -> Data
     )
     joined = read.join(broadcast_if_small(stored(spark, deleted, "deleted")), "row_key", "left")
     inside = lambda i: F.exists(F.coalesce("gone", F.array()), lambda r: (i >= r["first"]) & (i < r["last"]))
-    left = joined.withColumn("left", F.filter("page.blocks", lambda b, i: ~inside(i)))
-    text = F.array_join(main_part(F.col("left")), "\n")
-    out = left.select("page_id", "url", text.alias("text"), F.coalesce("n_templates", F.lit(0)).alias("n_templates"))
+    left = lambda scope: F.array_join(F.filter("page.blocks", lambda b, i: (F.get("page.scopes", i) >= scope) & ~inside(i)), "\n")
+    texts = joined.select("page_id", "url", "n_templates", left(BODY).alias("whole"), left(MAIN).alias("main"), left(ARTICLE).alias("article"))
+    holds = lambda part: (F.col(part) != "") & (F.length(part) >= MAIN_SHARE * F.length("whole"))
+    text = F.when(holds("article"), F.col("article")).when(holds("main"), F.col("main")).otherwise(F.col("whole"))
+    out = texts.select("page_id", "url", text.alias("text"), F.coalesce("n_templates", F.lit(0)).alias("n_templates"))
     return out.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_templates")
 
 

@@ -220,15 +220,15 @@ def test_templates_of_given_pages_equal_a_plain_count(spark, data_root):
     pages = read_table(spark, f"{data_root}/sf0.001", "pages")
     read = {r.page_id: (re.sub(r"(?s)^.*?://([^/?#]*).*$", r"\1", r.url or "").lower() if "://" in (r.url or "") else "", page_text.read_page(r.html)) for r in pages.collect()}
     bodies = {}
-    for host, (_, body, parts) in read.values():
+    for host, (_, _, body, parts) in read.values():
         for part in parts:
             bodies.setdefault((host, part["hash"]), set()).add(body)
     expected = set()
-    for page, (host, (blocks, _, parts)) in read.items():
+    for page, (host, (blocks, scopes, _, parts)) in read.items():
         gone = [p for p in parts if len(bodies[host, p["hash"]]) >= 3]
-        left = [b for i, b in enumerate(blocks) if not any(p["first"] <= i < p["last"] for p in gone)]
+        left = [b for i, b in enumerate(blocks) if scopes[i] == page_text.ARTICLE and not any(p["first"] <= i < p["last"] for p in gone)]
         # Every given page holds its text in one article.
-        expected.add((page, "\n".join(text for text, scope, _ in left if scope == 2), len({p["hash"] for p in gone})))
+        expected.add((page, "\n".join(left), len({p["hash"] for p in gone})))
     found = {(r.page_id, r.text, r.n_templates) for r in page_text.main_text(spark, pages, min_pages=3).collect()}
     assert found == expected and any(n for _, _, n in found)
 
