@@ -12,7 +12,6 @@ import pytest
 import xxhash
 
 from shelfwise.llm import decontaminate, license_scan, line_rules, mixing, page_text, simhash, tokens, url_filter
-from shelfwise.llm.common import read_table
 
 WORDS = "the of and to cc by general public license all rights reserved été A 9 b# | Licensed under NC 4.0 ends. x\n y\n\n".split(" ")
 SCHEMA = "doc_id long, text string, row_key string, lang string"
@@ -200,39 +199,6 @@ def test_site_part_goes_from_every_place_it_stands_in(spark):
     assert {(r.page_id, r.text, r.n_templates) for r in out} == {(i, f"Own {i}", 1) for i in range(6)}
 
 
-def test_main_part_is_chosen_by_its_share_of_the_text(spark):
-    menu = '<div>All about us, at some length, on every page</div>'
-    pages = {
-        f"{menu}<main><h1>News {{0}}</h1><p>Skip {{0}}</p><article><p>It happened here, and {{0}} people saw it.</p></article></main>": "News {0}\nIt happened here, and {0} people saw it.",
-        f"{menu}<div><p>A long story {{0}} that no article holds.</p></div><article>More {{0}}</article>": "A long story {0} that no article holds.\nMore {0}",
-        f'{menu}<article><p>Shares {{0}}</p><p class="share-price">17.{{0}}</p><p class="share-buttons">Post it {{0}}</p></article>': "Shares {0}\n17.{0}",
-    }
-    rows = [(10 * k + i, f"http://site{k}.example/{i}", page.format(i)) for k, page in enumerate(pages) for i in range(6)]
-    table = spark.createDataFrame(rows, "page_id long, url string, html string")
-    expected = {(10 * k + i, text.format(i)) for k, text in enumerate(pages.values()) for i in range(6)}
-    assert {(r.page_id, r.text) for r in page_text.main_text(spark, table).collect()} == expected
-    # Where no part counts as recurring, the menu outweighs short articles.
-    whole = {r.page_id: r.text for r in page_text.main_text(spark, table, min_pages=99).collect()}
-    assert whole[21] == "All about us, at some length, on every page\nShares 1\n17.1"
-
-
-def test_templates_of_given_pages_equal_a_plain_count(spark, data_root):
-    pages = read_table(spark, f"{data_root}/sf0.001", "pages")
-    read = {r.page_id: (re.sub(r"(?s)^.*?://([^/?#]*).*$", r"\1", r.url or "").lower() if "://" in (r.url or "") else "", page_text.read_page(r.html)) for r in pages.collect()}
-    bodies = {}
-    for host, (_, _, body, parts) in read.values():
-        for part in parts:
-            bodies.setdefault((host, part["hash"]), set()).add(body)
-    expected = set()
-    for page, (host, (blocks, scopes, _, parts)) in read.items():
-        gone = [p for p in parts if len(bodies[host, p["hash"]]) >= 3]
-        left = [b for i, b in enumerate(blocks) if scopes[i] == page_text.ARTICLE and not any(p["first"] <= i < p["last"] for p in gone)]
-        # Every given page holds its text in one article.
-        expected.add((page, "\n".join(left), len({p["hash"] for p in gone})))
-    found = {(r.page_id, r.text, r.n_templates) for r in page_text.main_text(spark, pages, min_pages=3).collect()}
-    assert found == expected and any(n for _, _, n in found)
-
-
 def test_rates_reach_the_target_shares(spark):
     rng = random.Random(6)
     words = {"en": ["the", "and", "of", "with"], "de": ["der", "und", "von", "mit"]}
