@@ -137,7 +137,8 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find up to {MAX_DISTANCE} differing bits, not {max_distance}")
     left = golay_keys(prints, wide=True).withColumnRenamed("print", "a")
-    right = golay_keys(prints, wide=False).withColumnRenamed("print", "b")
+    # Spark takes the keys for as small as the fingerprints, of which each has dozens, and would broadcast them.
+    right = golay_keys(prints, wide=False).withColumnRenamed("print", "b").hint("merge")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     return left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 

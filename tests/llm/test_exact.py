@@ -94,6 +94,14 @@ def test_chains_of_links_are_one_group(spark):
     assert groups.select("root").distinct().count() == 1
 
 
+def test_keys_are_not_gathered_on_the_driver(spark, capsys):
+    from pyspark.sql import functions as F
+
+    simhash.links(spark.range(1000).select(F.xxhash64("id").alias("print"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_token_table_gives_back_every_text(spark, docs, scratch_dir):
     from tokenizers import Tokenizer
 
