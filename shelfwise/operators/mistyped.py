@@ -39,7 +39,8 @@ def one_edit_apart(lost: DataFrame, known: DataFrame) -> DataFrame:
     """
     lost_keys = lost.select("isbn", F.explode(deletion_keys(F.col("isbn"), LOST_WHOLE, CATALOG_WHOLE)).alias("key"))
     known_keys = known.select("catalog_isbn", F.explode(deletion_keys(F.col("catalog_isbn"), CATALOG_WHOLE, LOST_WHOLE)).alias("key"))
-    met = lost_keys.join(known_keys, "key").where(F.levenshtein("isbn", "catalog_isbn", 1) == 1)
+    # Spark takes the keys for as small as the codes, of which each has dozens, and would broadcast them.
+    met = lost_keys.join(known_keys.hint("merge"), "key").where(F.levenshtein("isbn", "catalog_isbn", 1) == 1)
     return met.select("isbn", "catalog_isbn").distinct()
 
 
@@ -54,7 +55,7 @@ def mistyped_isbns(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     known = catalog.groupBy(F.col("isbn").alias("catalog_isbn")).agg(latest.alias("title"))
     pairs = one_edit_apart(lost, known)
     candidates = F.count(F.lit(1)).over(Window.partitionBy("isbn"))
-    return pairs.join(known, "catalog_isbn").join(lost, "isbn").select(
+    return pairs.join(known.hint("merge"), "catalog_isbn").join(lost.hint("merge"), "isbn").select(
         "isbn", "catalog_isbn", "title", "n_ratings", candidates.alias("n_candidates")
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from shelfwise.operators import mistyped, standings, titles
 
 
@@ -49,6 +51,13 @@ def test_all_codes_one_edit_away_are_found(spark):
     assert ("0065 432096", "0065432096") in expected and not any(a == "0056432096" for a, _ in expected)
 
 
+def test_keys_of_codes_are_not_gathered_on_the_driver(spark, capsys):
+    codes = spark.range(1000).select(F.col("id").cast("string").alias("isbn"))
+    mistyped.one_edit_apart(codes, codes.withColumnRenamed("isbn", "catalog_isbn")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_equal_books_share_their_standing(spark):
     rows = [(1, 200, 400), (2, 150, 300), (3, 150, 450), (4, 101, 202), (5, 100, 1000), (6, 1, 10)]
     stats = spark.createDataFrame(rows, "item_id int, n_ratings bigint, rating_sum bigint")
