@@ -42,6 +42,13 @@ def test_no_block_of_a_busy_reader_is_large(spark):
     assert pairs.where("n_common <> 1").isEmpty()
 
 
+def test_pairs_of_books_are_ranked_where_they_are_counted(spark, capsys):
+    table = spark.createDataFrame(made_up_pairs(2), "user_id int, item_id int")
+    similarity.similar_books(table, 4).explain()
+    counted, below = capsys.readouterr().out.split("MapInArrow", 1)
+    assert "Exchange" not in counted and "Exchange" in below
+
+
 def plain_core(pairs: set, k: int) -> set:
     while True:
         users, items = Counter(u for u, _ in pairs), Counter(i for _, i in pairs)
