@@ -13,7 +13,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
 
     Each round gives a node the smallest label next to it, then follows that
     label one step further, so long chains shrink quickly. Every round is a
-    stored table: nothing is gathered on the driver but a count of changes.
+    stored table, joined by merging: nothing is gathered on the driver but
+    whether labels changed.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = stored(spark, both.distinct(), "edges")
@@ -22,17 +23,17 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     )
     while True:
         near = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
+            both.join(labels.withColumnRenamed("node", "b").hint("merge"), "b")
             .groupBy(F.col("a").alias("node"))
             .agg(F.min("component").alias("nearest"))
         )
-        step = labels.join(near, "node").select(
+        step = labels.join(near.hint("merge"), "node").select(
             "node", F.col("component").alias("old"), F.least("component", "nearest").alias("next")
         )
         further = labels.select(F.col("node").alias("next"), F.col("component").alias("beyond"))
         moved = stored(
             spark,
-            step.join(further, "next", "left").select("node", "old", F.least("next", "beyond").alias("component")),
+            step.join(further.hint("merge"), "next", "left").select("node", "old", F.least("next", "beyond").alias("component")),
             "labels",
         )
         labels = moved.select("node", "component")

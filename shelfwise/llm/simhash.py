@@ -144,10 +144,14 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
 
 
 def fingerprint_groups(spark: SparkSession, prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``print`` and ``root`` (one fingerprint per group) of every distinct fingerprint in ``prints``."""
+    """``print`` and ``root`` (one fingerprint per group) of every distinct fingerprint in ``prints``.
+
+    Tables with a row per fingerprint are joined by merging, here and by the callers: a broadcast
+    would gather them on the driver, whose memory would then have to grow with the documents.
+    """
     distinct = stored(spark, prints.select("print").distinct(), "prints")
     groups = connected_components(spark, links(distinct, max_distance)).withColumnRenamed("node", "print")
-    return distinct.join(groups, "print", "left").select("print", F.coalesce("component", "print").alias("root"))
+    return distinct.join(groups.hint("merge"), "print", "left").select("print", F.coalesce("component", "print").alias("root"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -159,10 +163,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_
     """
     prints = stored(spark, docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")), "fingerprints")
     groups = fingerprint_groups(spark, prints, max_distance)
-    smallest = prints.groupBy("print").agg(F.min("doc_id").alias("first")).join(groups, "print")
+    smallest = prints.groupBy("print").agg(F.min("doc_id").alias("first")).join(groups.hint("merge"), "print")
     names = smallest.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = groups.join(names, "root").select("print", "component_id")
-    return prints.join(named, "print").select(
+    named = groups.join(names.hint("merge"), "root").select("print", "component_id")
+    return prints.join(named.hint("merge"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -176,9 +180,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, shingle: int = 3, max
     order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_key")
     first = prints.groupBy("print").agg(F.min(order).alias("first"))
     groups = fingerprint_groups(spark, prints, max_distance)
-    kept = first.join(groups, "print").groupBy("root").agg(F.min("first").alias("first")).select("first.row_key")
+    kept = first.join(groups.hint("merge"), "print").groupBy("root").agg(F.min("first").alias("first")).select("first.row_key")
     repeats = Window.partitionBy("row_key").orderBy("row_key")
-    rows = whole_rows(docs).join(kept, "row_key", "left_semi").withColumn("repeat", F.row_number().over(repeats))
+    rows = whole_rows(docs).join(kept.hint("merge"), "row_key", "left_semi").withColumn("repeat", F.row_number().over(repeats))
     return rows.where("repeat = 1").select("row.*")
 
 

@@ -102,6 +102,14 @@ def test_keys_are_not_gathered_on_the_driver(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_fingerprint_tables_are_not_gathered_on_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(1, "one and the same text"), (2, "one and the same text"), (3, None)], "doc_id long, text string")
+    for found in (simhash.near_duplicates(spark, docs), simhash.keep_one_of_each(spark, docs)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_token_table_gives_back_every_text(spark, docs, scratch_dir):
     from tokenizers import Tokenizer
 
