@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +21,18 @@ from shelfwise.llm.common import fold, labelled_sample, read_table
 
 BUCKETS = 1 << 15
 RANK = 6
-#: Words remembered per task; the memory is emptied when full and filled anew.
-WORD_MEMORY = 400_000
 GROUPS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&", b"|", b"!?", b".,;:", b"<>{}[]()=_/\\", b"\n")
 N_STATS = len(GROUPS) + 8
 
 
-class _Buckets(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORD_MEMORY:
-            self.clear()
-        value = self[word] = zlib.crc32(word) % BUCKETS
-        return value
+def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct word buckets, their shares (root-scaled, unit length) and the structure statistics.
 
-
-def text_features(text: str | None, buckets: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct word buckets, their shares (root-scaled, unit length) and the structure statistics."""
+    Words are hashed each time they occur: that is faster than looking them up, and keeps no memory in the workers.
+    """
     raw = (text or "").encode()
     words = raw.split()
-    ids = np.fromiter(map(buckets.__getitem__, words), dtype=np.int64, count=len(words))
+    ids = np.fromiter(map(zlib.crc32, words), dtype=np.int64, count=len(words)) % BUCKETS
     used, counts = np.unique(ids, return_counts=True)
     n = max(len(words), 1)
     shares = np.sqrt(counts / n)
@@ -68,12 +61,12 @@ class FactorisationMachine:
     centre: np.ndarray
     scale: np.ndarray
 
-    def rows(self, texts: list[str | None], buckets: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def rows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Feature ids, values and first positions of all texts, one after the other; statistics follow the words."""
         ids, values, starts, n = [], [], [], 0
         own = np.arange(BUCKETS, BUCKETS + N_STATS)
         for text in texts:
-            used, shares, stats = text_features(text, buckets)
+            used, shares, stats = text_features(text)
             ids += [used, own]
             values += [shares, np.clip((stats - self.centre) / self.scale, -6, 6)]
             starts.append(n)
@@ -98,10 +91,9 @@ def fit(texts: list[str], labels: list[int], steps: int = 80, rate: float = 0.04
     if not len(y) or y.min() == y.max():
         machine.bias = -6.0 if len(y) and y[0] == 0 else 6.0
         return machine
-    buckets = _Buckets()
-    stats = np.array([text_features(t, buckets)[2] for t in texts])
+    stats = np.array([text_features(t)[2] for t in texts])
     machine.centre, machine.scale = stats.mean(0), stats.std(0) + 1e-3
-    ids, x, starts = machine.rows(texts, buckets)
+    ids, x, starts = machine.rows(texts)
     used, at = np.unique(ids, return_inverse=True)
     of = np.repeat(np.arange(len(y)), np.diff(np.append(starts, len(ids))))
     small = FactorisationMachine(
@@ -128,17 +120,21 @@ def fit(texts: list[str], labels: list[int], steps: int = 80, rate: float = 0.04
     return machine
 
 
+def score_batches(machine: FactorisationMachine, batches: Iterator[pa.Array], rows_at_once: int) -> Iterator[pa.Array]:
+    """Probability of good quality for each text; only ``rows_at_once`` texts become Python strings at a time."""
+    for batch in batches:
+        z = np.zeros(len(batch))
+        for i in range(0, len(batch), rows_at_once):
+            z[i : i + rows_at_once] = machine.logits(*machine.rows(batch.slice(i, rows_at_once).to_pylist()))[0]
+        yield pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+
+
 def quality_score(machine: FactorisationMachine, text: Column, rows_at_once: int = 128) -> Column:
     """Probability that a text is of good quality. Null counts as the empty text, which is scored like any other."""
 
-    @F.pandas_udf("double")
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        buckets = _Buckets()
-        for batch in batches:
-            parts = [batch.iloc[i : i + rows_at_once].tolist() for i in range(0, len(batch), rows_at_once)]
-            logits = [machine.logits(*machine.rows(p, buckets))[0] for p in parts]
-            z = np.concatenate(logits) if logits else np.zeros(0)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+    @F.arrow_udf("double")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return score_batches(machine, batches, rows_at_once)
 
     return judge(text)
 

@@ -88,6 +88,21 @@ def test_factorisation_identity():
     assert machine.logits(ids, x, np.array([0]))[0][0] == pytest.approx(0.3 + machine.linear @ x + pairs)
 
 
+def test_scoring_keeps_no_memory_of_words():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    machine = quality.fit(["good words here", "| # bad"], [1, 0], steps=2)
+    batches = lambda: (pa.array([" ".join(f"w{b}x{t}x{i}" for i in range(500)) for t in range(40)]) for b in range(6))
+    tracemalloc.start()
+    try:
+        kept = [tracemalloc.get_traced_memory()[0] for _ in quality.score_batches(machine, batches(), rows_at_once=8)]
+    finally:
+        tracemalloc.stop()
+    assert kept[-1] - kept[0] < 1_000_000  # 100,000 words more
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None), (1, "", "en", "s", 0), (1, "", "en", "s", 0), (2, "a " * 50_000, "en", "s", 9)]])
 def test_empty_and_odd_tables(spark, rows):
     docs, labels = spark.createDataFrame(rows, DOCS), spark.createDataFrame([(1, 1, 0), (None, None, None)] if rows else [], LABELS)
